@@ -100,20 +100,26 @@ def most_frequent(
 
 
 def signed_bag_difference(
-    plus: DataFrame, minus: DataFrame, value: str, count_name: str = "copies"
+    plus: DataFrame,
+    minus: DataFrame,
+    value: str,
+    count_name: str = "copies",
+    weight: str | None = None,
 ) -> DataFrame:
     """Bag difference ``plus EXCEPT ALL minus`` reported as counts per value.
 
     Each value keeps ``max(count in plus - count in minus, 0)`` copies; values
-    with none left are dropped.  Counting signed rows in one aggregate avoids
-    replicating rows the way a literal EXCEPT ALL does.
+    with none left are dropped.  With ``weight`` each row stands for that many
+    copies, so both sides can be pre-counted.  Summing signed counts in one
+    aggregate avoids replicating rows the way a literal EXCEPT ALL does.
     """
-    signed = plus.select(value, F.lit(1).alias("_sign")).unionByName(
-        minus.select(value, F.lit(-1).alias("_sign"))
+    size = F.lit(1) if weight is None else F.col(weight)
+    signed = plus.select(value, size.alias("_signed")).unionByName(
+        minus.select(value, (-size).alias("_signed"))
     )
     return (
         signed.groupBy(value)
-        .agg(F.sum("_sign").cast("bigint").alias(count_name))
+        .agg(F.sum("_signed").cast("bigint").alias(count_name))
         .filter(F.col(count_name) > 0)
     )
 
