@@ -44,9 +44,10 @@ def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def _base_points(
+def points_earned(
     name: Column, price: Column, bonus_item: str = BONUS_ITEM
 ) -> Column:
+    """Points of one purchase: 10 per unit of price, 20 for the bonus item."""
     per_unit = F.when(
         name == F.lit(bonus_item), POINTS_PER_PRICE_UNIT * BONUS_MULTIPLIER
     ).otherwise(POINTS_PER_PRICE_UNIT)
@@ -173,7 +174,7 @@ def points(purchases: DataFrame, menu: DataFrame, bonus_item: str = BONUS_ITEM)
         _on_menu(purchases, menu)
         .groupBy("customer_id")
         .agg(
-            F.sum(_base_points(F.col("product_name"), F.col("price"), bonus_item)).alias(
+            F.sum(points_earned(F.col("product_name"), F.col("price"), bonus_item)).alias(
                 "total_points"
             )
         )
@@ -207,7 +208,7 @@ def promo_points(
     in_promo = F.col("order_date").between(
         F.col("join_date"), F.date_add("join_date", PROMO_EXTRA_DAYS)
     )
-    normal = _base_points(F.col("product_name"), F.col("price"), bonus_item)
+    normal = points_earned(F.col("product_name"), F.col("price"), bonus_item)
     promo = normal * BONUS_MULTIPLIER if stack else (
         F.col("price").cast("bigint") * (POINTS_PER_PRICE_UNIT * BONUS_MULTIPLIER)
     )
@@ -228,7 +229,7 @@ def loyalty_summary(
     priced = purchases.join(
         menu.select(
             "product_id", "price", F.lit(True).alias("_on_menu"),
-            _base_points(F.col("product_name"), F.col("price"), bonus_item).alias("_points"),
+            points_earned(F.col("product_name"), F.col("price"), bonus_item).alias("_points"),
         ),
         on="product_id",
         how="left",

@@ -6,6 +6,7 @@ storage the cluster uses.  Two write disciplines are offered:
 * ``create_table_as``: the rows are written to a hidden staging folder and
   renamed into place in one step, so a stopped run leaves no table at all and
   rerunning succeeds.  It fails without writing when the table exists.
+* ``replace_table``: Spark's overwrite of the table's folder.
 * ``append_batch``: a batch becomes one ``load=<id>`` folder of the table,
   committed by a single rename.  Readers never see half a batch, and writing
   the same ``id`` twice (a replayed stream batch) is a no-op.
@@ -47,7 +48,12 @@ def _staging_path(path: str) -> str:
 
 
 def create_table_as(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as a new table at ``path``; fail if one is already there."""
+    """Store ``df`` as a new table at ``path``; fail if one is already there.
+
+    The rows become the table's first ``load`` folder inside a hidden staging
+    folder, which is renamed to ``path`` in one step once every file is
+    written.  Later batches can be appended with :func:`append_batch`.
+    """
     spark = df.sparkSession
     fs = FileSystem(spark, path)
     if fs.exists(path):
@@ -57,7 +63,7 @@ def create_table_as(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(staging)
+        writer.parquet(f"{staging}/{LOAD_COLUMN}={uuid.uuid4().hex}")
         if fs.exists(path) or not fs.rename(staging, path):
             raise TableExistsError(f"table appeared while writing: {path}")
     finally:
@@ -74,6 +80,8 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
     """Read a table written by these sinks; batch folders are hidden from the result."""
     reader = spark.read
     if schema is not None:
+        if not FileSystem(spark, path).exists(path):
+            return spark.createDataFrame([], schema)
         has_loads = any(n.startswith(f"{LOAD_COLUMN}=") for n in FileSystem(spark, path).list_names(path))
         if not has_loads:
             return reader.schema(schema).parquet(path)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -25,13 +27,20 @@ _TYPES = {
     "int": IntegerType(),
     "date": DateType(),
     "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(),
+    "decimal(18,4)": DecimalType(18, 4),
+    "decimal(20,2)": DecimalType(20, 2),
 }
 
 
-def _schema(*fields: tuple[str, str]) -> StructType:
+def schema_of(*fields: tuple[str, str]) -> StructType:
+    """A nullable schema from ``(name, type)`` pairs, types named as Spark prints them."""
     return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 
+_schema = schema_of
+
+
 SCHEMAS: dict[str, StructType] = {
     # Diner loyalty.
     "diner_purchases": _schema(
@@ -66,6 +75,15 @@ SCHEMAS: dict[str, StructType] = {
     "sequences": _schema(("seq_id", "bigint"), ("pos", "int"), ("value", "int")),
 }
 
+# Output of the weekly sales cleaning, as stored in ``clean_weekly_sales``.
+CLEAN_WEEKLY_SALES = schema_of(
+    ("week_date", "date"), ("week_number", "int"), ("month_number", "int"),
+    ("calendar_year", "int"), ("region", "string"), ("platform", "string"),
+    ("segment", "string"), ("age_band", "string"), ("demographic", "string"),
+    ("customer_type", "string"), ("transactions", "int"), ("sales", "bigint"),
+    ("avg_transaction", "decimal(20,2)"),
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
@@ -86,10 +104,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open table ``name`` as a streaming source with its declared schema.
 
     The file source watches the data folder and picks up only the table's own
-    files, so new files dropped next to the first are read as they arrive.
+    files: ``<name>.parquet`` and later drops named ``<name>-<anything>.parquet``.
+    Each file is read once, in the order it arrived, and which files were read
+    is kept in the stream's checkpoint.
     """
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
         .parquet(data_dir)
     )
