@@ -136,4 +136,4 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
 
 def joined_names(entries: Column, separator: str = ", ") -> Column:
     """Join an array of strings in binary order; NULL when the array is empty."""
-    return F.when(F.size(entries) > 0, F.array_join(F.array_sort(entries), separator))
+    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries), separator))

@@ -91,25 +91,22 @@ def topping_lookup(pizza_toppings: DataFrame) -> DataFrame:
     )
 
 
-def line_tokens(lines: DataFrame, *keep: str) -> DataFrame:
+def line_tokens(lines: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
     """One row per exclusion or extra token of every line.
 
     -> ``*keep, list_column, token``; ``list_column`` is ``'exclusions'`` or
-    ``'extras'``.  Repeated tokens and identical lines each give a row.
+    ``'extras'``.  Repeated tokens and identical lines each give a row.  With
+    ``outer`` a line with an empty list keeps one row with a NULL token for it.
+    Each list is exploded in its own code-generated pass over the lines.
     """
-    both = F.concat(
-        F.transform(
-            split_tokens("exclusions"),
-            lambda t: F.struct(F.lit("exclusions").alias("list_column"), t.alias("token")),
-        ),
-        F.transform(
-            split_tokens("extras"),
-            lambda t: F.struct(F.lit("extras").alias("list_column"), t.alias("token")),
-        ),
-    )
-    return lines.select(*keep, F.explode(both).alias("_t")).select(
-        *keep, "_t.list_column", "_t.token"
-    )
+    explode = F.explode_outer if outer else F.explode
+
+    def tokens_of(column: str) -> DataFrame:
+        return lines.select(
+            *keep, F.lit(column).alias("list_column"), explode(split_tokens(column)).alias("token")
+        )
+
+    return tokens_of("exclusions").unionByName(tokens_of("extras"))
 
 
 def line_contents(lines: DataFrame, *extra: str) -> DataFrame:

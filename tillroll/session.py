@@ -21,7 +21,12 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "tillroll", **conf: str):
     """Create (or reuse) a session with the recommended settings and the UI off."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}
+    settings = {
+        **RECOMMENDED_CONF,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        **conf,
+    }
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
