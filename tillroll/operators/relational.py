@@ -14,27 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup may have for an explicit broadcast hint.  Above
-# it the join is left to the planner, which picks a sort-merge join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcasting only after checking it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap on a lookup
-    and bounded on a large table.  A table over the limit is returned
-    unchanged and joins by shuffle instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def rows_at_extreme(
     df: DataFrame,
     keys: str | Sequence[str],

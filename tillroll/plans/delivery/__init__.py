@@ -219,3 +219,7 @@ def run_typed_runner_orders(spark, data_dir):
 def run_ratings_table_load(spark, data_dir):
     path = f"{fresh_run_dir(spark, ratings.RATINGS_TABLE)}/{ratings.RATINGS_TABLE}"
     return ratings.load_ratings_report(spark, read_table(spark, data_dir, "runner_ratings"), path)
+
+
+def run_runner_daily_load(spark, data_dir):
+    return runners.runner_daily_load(*_t(spark, data_dir, "customer_orders", "runner_orders"))

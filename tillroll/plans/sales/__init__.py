@@ -189,6 +189,35 @@ def avg_transaction(clean: DataFrame, weighted: bool = False) -> DataFrame:
     return clean.groupBy("calendar_year", "platform").agg(size.alias("avg_transaction_size"))
 
 
+def segment_growth(clean: DataFrame) -> DataFrame:
+    """Year-over-year sales change per age band and demographic.
+
+    -> ``age_band, demographic, calendar_year, total_sales, previous_sales,
+    growth_percentage``: ``previous_sales`` is the same group's sales in the
+    calendar year before (NULL if it has none) and ``growth_percentage`` is
+    ``100 * (total - previous) / previous`` rounded exactly to 2 places (NULL
+    without a previous year or when it sold nothing).  The previous year is
+    matched by an equi-join of the yearly aggregates on ``year - 1``.
+    """
+    keys = ["age_band", "demographic"]
+    yearly = clean.groupBy(*keys, "calendar_year").agg(F.sum("sales").cast("bigint").alias("total_sales"))
+    previous = yearly.select(
+        *keys,
+        (F.col("calendar_year") + 1).alias("calendar_year"),
+        F.col("total_sales").alias("previous_sales"),
+    )
+    joined = yearly.join(previous, [*keys, "calendar_year"], "left")
+    return joined.select(
+        *keys,
+        "calendar_year",
+        "total_sales",
+        "previous_sales",
+        percentage(F.col("total_sales") - F.col("previous_sales"), "previous_sales").alias(
+            "growth_percentage"
+        ),
+    )
+
+
 # Jobs of (spark, data_dir) -------------------------------------------------
 
 
@@ -252,3 +281,7 @@ def run_avg_transaction(spark, data_dir):
 
 def run_avg_transaction_weighted(spark, data_dir):
     return avg_transaction(_clean(spark, data_dir), weighted=True)
+
+
+def run_segment_growth(spark, data_dir):
+    return segment_growth(_clean(spark, data_dir))
