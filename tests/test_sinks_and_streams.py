@@ -133,3 +133,43 @@ def test_stream_restart_counts_every_row_once(spark, data_root, scratch, table,
             F.count(F.lit(1)).alias("pizzas_ordered"), F.count_distinct("order_id").alias("orders")
         )
     assert _rows(got) == _rows(want)
+
+
+def test_ratings_and_weekly_sales_streams_resume(spark, data_root, scratch):
+    from tillroll.plans.sales import clean_weekly_sales
+    from tillroll.sources.tables import CLEAN_WEEKLY_SALES, read_table
+
+    data_dir = f"{data_root}/sf0.001"
+    for table in ("runner_ratings", "weekly_sales"):
+        staged = tempfile.mkdtemp(prefix="tillroll-staged-")
+        source = tempfile.mkdtemp(prefix="tillroll-source-")
+        files = _split_table(data_dir, table, staged, 2)
+        for file in files:
+            shutil.copy(f"{staged}/{file}", f"{source}/{file}")
+            if table == "runner_ratings":
+                jobs.ratings_stream(spark, source, f"{scratch}/ratings", f"{scratch}/rejected", f"{scratch}/ck-r")
+            else:
+                jobs.weekly_sales_clean_stream(spark, source, f"{scratch}/clean", f"{scratch}/ck-w")
+    raw = read_table(spark, data_dir, "runner_ratings")
+    kept = sinks.read_table_at(spark, f"{scratch}/ratings", SCHEMAS["runner_ratings"])
+    rejected = sinks.read_table_at(spark, f"{scratch}/rejected", SCHEMAS["runner_ratings"])
+    assert _rows(kept) == _rows(raw.filter(F.col("rating").isNull() | F.col("rating").between(1, 5)))
+    assert _rows(rejected) == _rows(raw.filter(~F.col("rating").between(1, 5)))
+    clean = sinks.read_table_at(spark, f"{scratch}/clean", CLEAN_WEEKLY_SALES)
+    assert _rows(clean) == _rows(clean_weekly_sales(read_table(spark, data_dir, "weekly_sales")))
+
+
+def test_approximate_counts_stay_within_bounds(spark, data_root):
+    from tillroll.plans import delivery, loyalty
+
+    data_dir = f"{data_root}/sf0.01"
+    exact = delivery.run_order_count(spark, data_dir).first()[0]
+    approx = delivery.run_order_count_approx(spark, data_dir).first()[0]
+    assert abs(approx - exact) <= 0.05 * exact
+    both = loyalty.run_visit_days_approx(spark, data_dir).join(loyalty.run_visit_days(spark, data_dir), "customer_id")
+    off = both.filter(
+        F.abs(F.col("visit_days_approx") - F.col("visit_days"))
+        > F.greatest(F.lit(1.0), F.col("visit_days") * 0.05)
+    )
+    assert off.count() == 0
+    assert both.count() == loyalty.run_visit_days(spark, data_dir).count()
