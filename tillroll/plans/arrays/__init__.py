@@ -23,41 +23,41 @@ def _seqs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sequences")
 
 
-def run_sum(spark, data_dir):
+def run_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_sum(_seqs(spark, data_dir))
 
 
-def run_sum_odd(spark, data_dir):
+def run_sum_odd(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_sum_odd(_seqs(spark, data_dir))
 
 
-def run_sum_prime(spark, data_dir):
+def run_sum_prime(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_sum_members(_seqs(spark, data_dir))
 
 
-def run_min_max(spark, data_dir):
+def run_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_min_max(_seqs(spark, data_dir))
 
 
-def run_most_frequent(spark, data_dir):
+def run_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_mode(_seqs(spark, data_dir))
 
 
-def run_sort(spark, data_dir):
+def run_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_sort(_seqs(spark, data_dir))
 
 
-def run_delete_at(spark, data_dir):
+def run_delete_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_delete_at(_seqs(spark, data_dir), DELETE_INDEX)
 
 
-def run_insert_at(spark, data_dir):
+def run_insert_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_insert_at(_seqs(spark, data_dir), INSERT_INDEX, INSERT_VALUE)
 
 
-def run_insert_append(spark, data_dir):
+def run_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_insert_at(_seqs(spark, data_dir), INSERT_INDEX, INSERT_VALUE, allow_append=True)
 
 
-def run_summary(spark, data_dir):
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_totals(_seqs(spark, data_dir))

@@ -24,183 +24,183 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def run_item_count(spark, data_dir):
+def run_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.item_count(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_order_count(spark, data_dir):
+def run_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_count(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_order_count_approx(spark, data_dir):
+def run_order_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_count_approx(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_orders_by_runner(spark, data_dir):
+def run_orders_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.orders_by_runner(*_t(spark, data_dir, "runner_orders"))
 
 
-def run_items_by_type(spark, data_dir):
+def run_items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.items_by_type(*_t(spark, data_dir, "customer_orders", "runner_orders", "pizza_names"))
 
 
-def run_customer_mix(spark, data_dir):
+def run_customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_mix(*_t(spark, data_dir, "customer_orders", "pizza_names"))
 
 
-def run_largest_order(spark, data_dir):
+def run_largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.largest_order(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_largest_delivered_order(spark, data_dir):
+def run_largest_delivered_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.largest_order(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_change_counts(spark, data_dir):
+def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.change_counts(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_both_changes(spark, data_dir):
+def run_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.both_changes(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_hourly_volume(spark, data_dir):
+def run_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.hourly_volume(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_weekday_volume(spark, data_dir):
+def run_weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.weekday_volume(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_weekday_orders(spark, data_dir):
+def run_weekday_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.weekday_orders(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_weekly_signups(spark, data_dir):
+def run_weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.weekly_signups(*_t(spark, data_dir, "runners"))
 
 
-def run_pickup_time(spark, data_dir):
+def run_pickup_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.pickup_time(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_pickup_time_per_order(spark, data_dir):
+def run_pickup_time_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.pickup_time_per_order(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_prep_time_by_size(spark, data_dir):
+def run_prep_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.prep_time_by_size(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_customer_distance(spark, data_dir):
+def run_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.customer_distance(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_customer_distance_per_order(spark, data_dir):
+def run_customer_distance_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.customer_distance_per_order(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
-def run_duration_range(spark, data_dir):
+def run_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.duration_range(*_t(spark, data_dir, "runner_orders"))
 
 
-def run_speed(spark, data_dir):
+def run_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.speed(*_t(spark, data_dir, "runner_orders"))
 
 
-def run_success_rate(spark, data_dir):
+def run_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.success_rate(*_t(spark, data_dir, "runner_orders"))
 
 
-def run_runner_scorecard(spark, data_dir):
+def run_runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.runner_scorecard(
         *_t(spark, data_dir, "runners", "runner_orders", "customer_orders", "runner_ratings")
     )
 
 
-def run_order_report(spark, data_dir):
+def run_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.order_report(*_t(spark, data_dir, "customer_orders", "runner_orders", "runner_ratings"))
 
 
-def run_recipe_listing(spark, data_dir):
+def run_recipe_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.recipe_listing(*_t(spark, data_dir, "pizza_names", "pizza_recipes", "pizza_toppings"))
 
 
-def run_top_extra(spark, data_dir):
+def run_top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.top_extra(*_t(spark, data_dir, "customer_orders", "pizza_toppings"))
 
 
-def run_top_exclusion(spark, data_dir):
+def run_top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.top_exclusion(*_t(spark, data_dir, "customer_orders", "pizza_toppings"))
 
 
-def run_order_labels(spark, data_dir):
+def run_order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.order_labels(*_t(spark, data_dir, "customer_orders", "pizza_names", "pizza_toppings"))
 
 
-def run_order_labels_per_line(spark, data_dir):
+def run_order_labels_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.order_labels_per_line(
         *_t(spark, data_dir, "customer_orders", "pizza_names", "pizza_toppings")
     )
 
 
-def run_ingredient_lists(spark, data_dir):
+def run_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.ingredient_lists(
         *_t(spark, data_dir, "customer_orders", "pizza_names", "pizza_recipes", "pizza_toppings")
     )
 
 
-def run_ingredient_lists_per_line(spark, data_dir):
+def run_ingredient_lists_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.ingredient_lists_per_line(
         *_t(spark, data_dir, "customer_orders", "pizza_names", "pizza_recipes", "pizza_toppings")
     )
 
 
-def run_ingredient_usage(spark, data_dir):
+def run_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.ingredient_usage(
         *_t(spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings")
     )
 
 
-def run_ingredient_usage_per_line(spark, data_dir):
+def run_ingredient_usage_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.ingredient_usage_per_line(
         *_t(spark, data_dir, "customer_orders", "runner_orders", "pizza_recipes", "pizza_toppings")
     )
 
 
-def run_order_lines_parsed(spark, data_dir):
+def run_order_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.parsed_lines(*_t(spark, data_dir, "customer_orders"))
 
 
-def run_unknown_toppings(spark, data_dir):
+def run_unknown_toppings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.unknown_toppings(*_t(spark, data_dir, "customer_orders", "pizza_toppings"))
 
 
-def run_revenue(spark, data_dir):
+def run_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue(*_t(spark, data_dir, "customer_orders", "runner_orders", "pizza_names"))
 
 
-def run_revenue_with_extras(spark, data_dir):
+def run_revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue_with_extras(*_t(spark, data_dir, "customer_orders", "runner_orders", "pizza_names"))
 
 
-def run_profit(spark, data_dir):
+def run_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.profit(*_t(spark, data_dir, "customer_orders", "runner_orders", "pizza_names"))
 
 
-def run_unparseable_runner_orders(spark, data_dir):
+def run_unparseable_runner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unparseable_runner_orders(*_t(spark, data_dir, "runner_orders"))
 
 
-def run_repeated_runner_orders(spark, data_dir):
+def run_repeated_runner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_runner_orders(*_t(spark, data_dir, "runner_orders"))
 
 
-def run_ratings_orphans(spark, data_dir):
+def run_ratings_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ratings_orphans(*_t(spark, data_dir, "runner_ratings", "customer_orders", "runner_orders"))
 
 
-def run_orders_without_status(spark, data_dir):
+def run_orders_without_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orders_without_status(*_t(spark, data_dir, "customer_orders", "runner_orders"))
 
 
@@ -211,15 +211,15 @@ def store_typed_runner_orders(spark: SparkSession, data_dir: str, table_path: st
     return read_table_at(spark, table_path)
 
 
-def run_typed_runner_orders(spark, data_dir):
+def run_typed_runner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{fresh_run_dir(spark, TYPED_TABLE)}/{TYPED_TABLE}"
     return store_typed_runner_orders(spark, data_dir, path)
 
 
-def run_ratings_table_load(spark, data_dir):
+def run_ratings_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{fresh_run_dir(spark, ratings.RATINGS_TABLE)}/{ratings.RATINGS_TABLE}"
     return ratings.load_ratings_report(spark, read_table(spark, data_dir, "runner_ratings"), path)
 
 
-def run_runner_daily_load(spark, data_dir):
+def run_runner_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.runner_daily_load(*_t(spark, data_dir, "customer_orders", "runner_orders"))

@@ -239,49 +239,49 @@ def run_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_clean_weekly_sales(spark, data_dir, path)
 
 
-def run_clean_ordinal_week(spark, data_dir):
+def run_clean_ordinal_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir, "ordinal")
 
 
-def run_weekdays(spark, data_dir):
+def run_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekdays(_clean(spark, data_dir))
 
 
-def run_missing_weeks(spark, data_dir):
+def run_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_weeks(_clean(spark, data_dir))
 
 
-def run_yearly_transactions(spark, data_dir):
+def run_yearly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_transactions(_clean(spark, data_dir))
 
 
-def run_region_month(spark, data_dir):
+def run_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_month(_clean(spark, data_dir))
 
 
-def run_platform_transactions(spark, data_dir):
+def run_platform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform_transactions(_clean(spark, data_dir))
 
 
-def run_platform_share(spark, data_dir):
+def run_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform_share(_clean(spark, data_dir))
 
 
-def run_demographic_share(spark, data_dir):
+def run_demographic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographic_share(_clean(spark, data_dir))
 
 
-def run_top_retail_segments(spark, data_dir):
+def run_top_retail_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_retail_segments(_clean(spark, data_dir))
 
 
-def run_avg_transaction(spark, data_dir):
+def run_avg_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_transaction(_clean(spark, data_dir))
 
 
-def run_avg_transaction_weighted(spark, data_dir):
+def run_avg_transaction_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_transaction(_clean(spark, data_dir), weighted=True)
 
 
-def run_segment_growth(spark, data_dir):
+def run_segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_growth(_clean(spark, data_dir))
