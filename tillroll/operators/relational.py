@@ -47,21 +47,30 @@ def asof_rows(
     anchor_time: str,
     direction: str = "forward",
 ) -> DataFrame:
-    """As-of match of ``facts`` to one anchor per key, keeping whole tied dates.
+    """As-of match of ``facts`` to the anchors of their key, keeping whole tied dates.
 
     ``forward``: the fact rows dated on the earliest ``fact_time`` on or after
     the key's ``anchor_time``.  ``backward``: the rows on the latest
     ``fact_time`` strictly before it.  A NULL anchor matches nothing.  The
     result has the fact columns plus ``anchor_time``.
+
+    The anchors are joined to the distinct (key, time) pairs of the facts
+    rather than to every fact row, so the large side is shuffled in full only
+    once, for the final equi-join on (key, time), which spreads a hot key
+    over its dates.
     """
-    anchored = facts.join(anchors.select(key, anchor_time), on=key, how="inner")
+    if direction not in ("forward", "backward"):
+        raise ValueError(f"direction must be 'forward' or 'backward', not {direction!r}")
+    moments = facts.select(key, fact_time).distinct()
+    anchored = moments.join(anchors.select(key, anchor_time), on=key, how="inner")
     if direction == "forward":
         window = anchored.filter(F.col(fact_time) >= F.col(anchor_time))
-        return rows_at_extreme(window, [key, anchor_time], fact_time, "min")
-    if direction == "backward":
+        pick = F.min(fact_time)
+    else:
         window = anchored.filter(F.col(fact_time) < F.col(anchor_time))
-        return rows_at_extreme(window, [key, anchor_time], fact_time, "max")
-    raise ValueError(f"direction must be 'forward' or 'backward', not {direction!r}")
+        pick = F.max(fact_time)
+    best = window.groupBy(key, anchor_time).agg(pick.alias(fact_time))
+    return facts.join(best, on=[key, fact_time], how="inner")
 
 
 def top_rows(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
