@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import percentage
 from tillroll.operators.relational import asof_rows, most_frequent, rows_at_extreme
 from tillroll.session import fresh_run_dir
 from tillroll.sources.sinks import read_table_at, replace_table
@@ -33,6 +34,8 @@ BONUS_MULTIPLIER = 2
 # The promotion doubles points from the join date through this many days later.
 PROMO_EXTRA_DAYS = 6
 PROMO_CUTOFF = dt.date(2021, 1, 31)
+# A member counts as retained when they buy again within this many days.
+RETENTION_DAYS = 30
 
 SUMMARY_TABLE = "customer_loyalty_summary"
 
@@ -257,6 +260,43 @@ def loyalty_summary(
     )
 
 
+def member_retention(
+    purchases: DataFrame, members: DataFrame, within_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Members who come back within ``within_days`` of their first visit after joining.
+
+    -> ``join_month, members, retained, retention_percentage``.  For each
+    member with a purchase on or after the join date, the first such date
+    starts the count; the member is retained when any later purchase date
+    falls within ``within_days`` days after it.  Grouped by the first day of
+    the join month.  Purchase rows are reduced to distinct (customer, date)
+    pairs first, so a frequent customer contributes at most one row per day.
+    """
+    days = purchases.select("customer_id", "order_date").distinct()
+    first_visit = (
+        days.join(members.select("customer_id", "join_date"), "customer_id")
+        .filter(F.col("order_date") >= F.col("join_date"))
+        .groupBy("customer_id", "join_date")
+        .agg(F.min("order_date").alias("first_date"))
+    )
+    returned = (
+        days.join(first_visit.select("customer_id", "first_date"), "customer_id")
+        .filter(
+            (F.col("order_date") > F.col("first_date"))
+            & (F.col("order_date") <= F.date_add("first_date", within_days))
+        )
+        .select("customer_id")
+        .distinct()
+        .withColumn("_back", F.lit(1))
+    )
+    flagged = first_visit.join(returned, "customer_id", "left")
+    monthly = flagged.groupBy(F.trunc("join_date", "month").alias("join_month")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("_back").alias("retained"),
+    )
+    return monthly.withColumn("retention_percentage", percentage("retained", "members"))
+
+
 # Jobs of (spark, data_dir) -------------------------------------------------
 
 
@@ -329,3 +369,7 @@ def run_loyalty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{fresh_run_dir(spark, SUMMARY_TABLE)}/{SUMMARY_TABLE}"
     return store_loyalty_summary(spark, data_dir, path)
 
+
+def run_member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, _, members = _with_members(spark, data_dir)
+    return member_retention(purchases, members)
