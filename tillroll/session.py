@@ -18,9 +18,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tillroll", **conf: str):
-    """Create (or reuse) a session with the recommended settings and the UI off."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "tillroll", **conf: str):
+    """Create (or reuse) a session with the recommended settings and the UI off.
+
+    ``master`` is left to the launcher (spark-submit, a cluster manager) when
+    not given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = {
         **RECOMMENDED_CONF,
         "spark.ui.enabled": "false",
