@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from tillroll.plans import loyalty, sales
 from tillroll.plans.delivery import ingredients, orders, pricing, runners
-from tillroll.sources.tables import SCHEMAS
+from tillroll.sources.tables import rows_as_table
 
 D = dt.date
 
@@ -23,7 +23,7 @@ def _rows(df):
 
 
 def _df(spark, name, rows):
-    return spark.createDataFrame(rows, SCHEMAS[name])
+    return rows_as_table(spark, name, rows)
 
 
 # Loyalty ---------------------------------------------------------------------

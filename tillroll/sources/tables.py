@@ -100,6 +100,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def rows_as_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Literal rows as a DataFrame with the declared schema of table ``name``.
+
+    For loading a handful of hand-entered rows (a correction batch, a few
+    ratings typed in) through the same sinks and rules as a scanned table.
+    """
+    return spark.createDataFrame(rows, SCHEMAS[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open table ``name`` as a streaming source with its declared schema.
 
