@@ -173,3 +173,12 @@ def test_approximate_counts_stay_within_bounds(spark, data_root):
     )
     assert off.count() == 0
     assert both.count() == loyalty.run_visit_days(spark, data_dir).count()
+
+
+def test_replace_table_replaces_and_accepts_appends(spark, scratch):
+    path = f"{scratch}/t"
+    sinks.replace_table(spark.createDataFrame([(1,), (2,)], "k int"), path)
+    sinks.replace_table(spark.createDataFrame([(3,)], "k int"), path)
+    assert _rows(sinks.read_table_at(spark, path)) == [(3,)]
+    sinks.append_batch(spark.createDataFrame([(4,)], "k int"), path, "later")
+    assert _rows(sinks.read_table_at(spark, path)) == [(3,), (4,)]

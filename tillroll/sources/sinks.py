@@ -25,6 +25,11 @@ from tillroll.session import FileSystem
 LOAD_COLUMN = "load"
 
 
+def _new_load_id() -> str:
+    # A leading letter keeps partition discovery from reading the id as a number.
+    return f"u{uuid.uuid4().hex}"
+
+
 class TableExistsError(RuntimeError):
     """Raised when a create-as target already holds a table."""
 
@@ -63,7 +68,7 @@ def create_table_as(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(f"{staging}/{LOAD_COLUMN}={uuid.uuid4().hex}")
+        writer.parquet(f"{staging}/{LOAD_COLUMN}={_new_load_id()}")
         if fs.exists(path) or not fs.rename(staging, path):
             raise TableExistsError(f"table appeared while writing: {path}")
     finally:
@@ -72,8 +77,17 @@ def create_table_as(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the table at ``path``, replacing an earlier run's output."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the table at ``path``, replacing an earlier run's output.
+
+    Spark's overwrite clears the folder and writes the rows as the table's
+    single ``load`` folder, so later batches can be appended as usual.
+    """
+    (
+        df.withColumn(LOAD_COLUMN, F.lit(_new_load_id()))
+        .write.mode("overwrite")
+        .partitionBy(LOAD_COLUMN)
+        .parquet(path)
+    )
 
 
 def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -108,7 +122,7 @@ def append_batch(df: DataFrame, path: str, batch_id: str | int | None = None) ->
     """
     spark = df.sparkSession
     fs = FileSystem(spark, path)
-    load_id = str(batch_id) if batch_id is not None else uuid.uuid4().hex
+    load_id = str(batch_id) if batch_id is not None else _new_load_id()
     target = f"{path.rstrip('/')}/{LOAD_COLUMN}={load_id}"
     if fs.exists(target):
         return False
