@@ -2,7 +2,7 @@
 
 Every job reads its table as a file stream with the declared schema and keeps
 its progress in a checkpoint folder, so a stopped job restarts where it left
-off.  Outputs are written with ``foreachBatch`` as one ``load=<stream>-<batch>``
+off.  Outputs are written with ``foreachBatch`` as one ``load=s<stream>-<batch>``
 folder per micro-batch, committed by a single rename: a batch that is
 replayed after a failure finds its folder already committed and writes
 nothing, so no row is lost or counted twice.
@@ -53,7 +53,7 @@ def run_to_completion(
     tag = _stream_tag(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{tag}-{batch_id}")
+        write_batch(batch, f"s{tag}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
