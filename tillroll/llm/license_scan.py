@@ -13,7 +13,7 @@ and is not read further.  Everything is built-in column functions.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,14 +69,8 @@ def _shingles(words: Column, size: int) -> Column:
 
 
 def needed_words(shingles: list[list[str]]) -> set[str]:
-    """A few words of which every shingle has at least one, the commonest first."""
-    chosen: set[str] = set()
-    while shingles:
-        counts = Counter(word for shingle in shingles for word in set(shingle))
-        word = max(counts, key=lambda w: (counts[w], len(w), w))
-        chosen.add(word)
-        shingles = [s for s in shingles if word not in s]
-    return chosen
+    """The longest word of every shingle: rare words, of which a text that has a shingle has one."""
+    return {max(shingle, key=lambda word: (len(word), word)) for shingle in shingles}
 
 
 def _minima(shingles: Column) -> Column:
@@ -133,14 +127,18 @@ def find_licenses(
     text = F.coalesce(F.col("text"), F.lit(""))
     possible = F.lower(text).rlike(r"(?<![\p{L}\p{N}])(" + "|".join(sorted(needed)) + r")(?![\p{L}\p{N}])")
     read = documents.select("doc_id", F.when(possible, _words(text)).alias("words"))
-    named = [
-        worked_out_once(
-            _shingles(F.col("words"), size),
-            lambda shingles: _matches(spark, shingles, width, members, contained_percent),
-        )
-        for (size, width), members in classes.items()
-    ]
-    found = F.when(F.col("words").isNotNull(), F.sort_array(F.array_compact(F.concat(*named))))
+
+    def names(words: Column) -> Column:
+        return F.concat(*[
+            worked_out_once(
+                _shingles(words, size), lambda shingles: _matches(spark, shingles, width, members, contained_percent)
+            )
+            for (size, width), members in classes.items()
+        ])
+
+    found = F.when(
+        F.col("words").isNotNull(), F.sort_array(F.array_compact(worked_out_once(F.col("words"), names)))
+    )
     return read.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("licenses"))
 
 
