@@ -30,8 +30,7 @@ TEMPLATES = {
     "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0-notice": (
-        "You may not use this file except in compliance with the License. "
-        "You may obtain a copy of the License at"
+        "except in compliance with the License. You may obtain a copy of the License at"
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, "
