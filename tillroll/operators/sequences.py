@@ -125,21 +125,18 @@ def seq_sort(seqs: DataFrame, run: int = SORT_RUN) -> DataFrame:
     ).select("seq_id", F.col("_pos").cast("int").alias("pos"), "value")
 
 
-def _arrays_having(seqs: DataFrame, pos: int) -> DataFrame:
-    return seqs.filter(F.col("pos") == F.lit(pos)).select("seq_id", F.lit(True).alias("_hit")).distinct()
-
-
 def seq_delete_at(seqs: DataFrame, index: int) -> DataFrame:
     """Remove the element at ``index`` from every array that has one.
 
     Later elements move down one position; arrays too short for ``index``
     (and all arrays when it is negative) are unchanged.  -> ``seq_id, pos, value``
     """
-    marked = seqs.join(_arrays_having(seqs, index), "seq_id", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return marked.filter(~(hit & (F.col("pos") == index))).select(
+    if index < 0:
+        return seqs.select("seq_id", "pos", "value")
+    # Positions are dense, so an element past the index proves that the index exists.
+    return seqs.filter(F.col("pos") != index).select(
         "seq_id",
-        F.when(hit & (F.col("pos") > index), F.col("pos") - 1).otherwise(F.col("pos")).alias("pos"),
+        F.when(F.col("pos") > index, F.col("pos") - 1).otherwise(F.col("pos")).alias("pos"),
         "value",
     )
 
@@ -153,15 +150,14 @@ def seq_insert_at(seqs: DataFrame, index: int, value: int, allow_append: bool =
     -> ``seq_id, pos, value``
     """
     probe = index - 1 if (allow_append and index >= 1) else index
-    eligible = _arrays_having(seqs, probe)
-    marked = seqs.join(eligible, "seq_id", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    shifted = marked.select(
+    if index < 0:
+        return seqs.select("seq_id", "pos", "value")
+    shifted = seqs.select(
         "seq_id",
-        F.when(hit & (F.col("pos") >= index), F.col("pos") + 1).otherwise(F.col("pos")).alias("pos"),
+        F.when(F.col("pos") >= index, F.col("pos") + 1).otherwise(F.col("pos")).alias("pos"),
         "value",
     )
-    added = eligible.select("seq_id", F.lit(index).cast("int").alias("pos"), F.lit(value).cast("int").alias("value"))
+    added = seqs.filter(F.col("pos") == probe).select("seq_id", F.lit(index).cast("int").alias("pos"), F.lit(value).cast("int").alias("value"))
     return shifted.unionByName(added)
 
 

@@ -48,8 +48,11 @@ def picked_up(pickup_time: Column | str = "pickup_time") -> Column:
 
 
 def runner_rows(runner_orders: DataFrame) -> DataFrame:
-    """One row per order from the runner app, re-sent copies collapsed."""
-    return runner_orders.dropDuplicates(["order_id"])
+    """The distinct rows of the runner app: exact re-sent copies collapse.
+
+    The rows are dealt by order first, which serves both this step and later joins.
+    """
+    return runner_orders.repartition("order_id").dropDuplicates()
 
 
 def typed_runner_orders(runner_orders: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.sinks import (
     BatchRejectedError,
+    append_batch,
     create_table_if_absent,
     read_table_at,
     validated_append,
@@ -49,12 +50,15 @@ def read_ratings(spark: SparkSession, table_path: str) -> DataFrame:
 def load_ratings_report(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
     """Try the load and return the table's content afterwards.
 
-    A rejected batch is reported in the log with its failing rows, and the
-    returned table is unchanged by it.
+    When the batch is rejected, all its failing rows are added to the table
+    ``<table_path>_rejected``, whose place and row count go to the log, and the
+    ratings table is unchanged.
     """
-    create_table_if_absent(spark, table_path)
+    create_table_if_absent(spark, table_path, RATINGS_SCHEMA)
     try:
         load_ratings(batch, table_path)
     except BatchRejectedError as rejected:
-        log.warning("ratings batch rejected: %s", rejected)
+        rejected_path = f"{table_path.rstrip('/')}_rejected"
+        append_batch(rejected.failing_rows, rejected_path)
+        log.warning("ratings batch rejected; %d failing rows are in %s", rejected.failing_count, rejected_path)
     return read_ratings(spark, table_path)

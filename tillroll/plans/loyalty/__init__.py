@@ -148,6 +148,15 @@ def last_before_join(
     ).select("customer_id", "product_name")
 
 
+def _counted(purchases: DataFrame) -> DataFrame:
+    """Equal purchases of a day as one row with their number ``n``.
+
+    Counting starts before the shuffle, so an account that holds a large share of
+    all purchases has few rows left when members are joined.
+    """
+    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def spend_before_join(
     purchases: DataFrame, menu: DataFrame, members: DataFrame
 ) -> DataFrame:
@@ -155,15 +164,15 @@ def spend_before_join(
 
     -> ``customer_id, total_items, total_spent``; members with none are omitted.
     """
-    before = purchases.join(members.select("customer_id", "join_date"), "customer_id").filter(
+    before = _counted(purchases).join(members.select("customer_id", "join_date"), "customer_id").filter(
         F.col("order_date") < F.col("join_date")
     )
     return (
         _on_menu(before, menu)
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("total_items"),
-            F.sum("price").cast("bigint").alias("total_spent"),
+            F.sum("n").alias("total_items"),
+            F.sum(F.col("price") * F.col("n")).cast("bigint").alias("total_spent"),
         )
     )
 
@@ -205,7 +214,7 @@ def promo_points(
     if customers is not None:
         chosen = chosen.filter(F.col("customer_id").isin(list(customers)))
     counted = _on_menu(
-        purchases.filter(F.col("order_date") <= F.lit(cutoff)).join(chosen, "customer_id"),
+        _counted(purchases.filter(F.col("order_date") <= F.lit(cutoff))).join(chosen, "customer_id"),
         menu,
     )
     in_promo = F.col("order_date").between(
@@ -216,7 +225,7 @@ def promo_points(
         F.col("price").cast("bigint") * (POINTS_PER_PRICE_UNIT * BONUS_MULTIPLIER)
     )
     earned = F.when(F.coalesce(in_promo, F.lit(False)), promo).otherwise(normal)
-    return counted.groupBy("customer_id").agg(F.sum(earned).alias("total_points"))
+    return counted.groupBy("customer_id").agg(F.sum(earned * F.col("n")).alias("total_points"))
 
 
 def loyalty_summary(

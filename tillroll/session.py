@@ -41,9 +41,9 @@ def build_session(master: str | None = None, app_name: str = "tillroll", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables, stream checkpoints and lineage cuts.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names none,
-    as in a local test run, a fresh folder is made and registered as the
-    checkpoint folder of this session.
+    It is read from ``spark.checkpoint.dir``.  When the session names none, a local
+    session gets a fresh temporary folder; on a cluster that is an error, since
+    other machines could not read it.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -76,6 +78,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._path(path)).isDirectory())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

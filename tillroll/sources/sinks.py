@@ -6,7 +6,8 @@ storage the cluster uses.  Two write disciplines are offered:
 * ``create_table_as``: the rows are written to a hidden staging folder and
   renamed into place in one step, so a stopped run leaves no table at all and
   rerunning succeeds.  It fails without writing when the table exists.
-* ``replace_table``: Spark's overwrite of the table's folder.
+* ``replace_table``: the new rows are written in full before the table's folder is
+  exchanged for theirs; the former table stays beside it under a hidden name.
 * ``append_batch``: a batch becomes one ``load=<id>`` folder of the table,
   committed by a single rename.  Readers never see half a batch, and writing
   the same ``id`` twice (a replayed stream batch) is a no-op.
@@ -79,15 +80,18 @@ def create_table_as(df: DataFrame, path: str, partition_by: list[str] | None = N
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the table at ``path``, replacing an earlier run's output.
 
-    Spark's overwrite clears the folder and writes the rows as the table's
-    single ``load`` folder, so later batches can be appended as usual.
+    The earlier table stays readable until every new file is written.  It is then
+    moved to a hidden folder beside the new one, which its owner may delete.
     """
-    (
-        df.withColumn(LOAD_COLUMN, F.lit(_new_load_id()))
-        .write.mode("overwrite")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(path)
-    )
+    fs = FileSystem(df.sparkSession, path)
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    ready = f"{parent}/_ready-{leaf}-{uuid.uuid4().hex}"
+    create_table_as(df, ready)
+    former = f"{parent}/_former-{leaf}-{uuid.uuid4().hex}"
+    if fs.exists(path) and not fs.rename(path, former):
+        raise RuntimeError(f"could not move the earlier table away from {path}")
+    if not fs.rename(ready, path):
+        raise RuntimeError(f"could not move {ready} to {path}")
 
 
 def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -105,11 +109,17 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
     return df.drop(LOAD_COLUMN) if LOAD_COLUMN in df.columns else df
 
 
-def create_table_if_absent(spark: SparkSession, path: str) -> bool:
-    """Make an empty batch table at ``path`` unless one exists; True if it was created."""
+def create_table_if_absent(spark: SparkSession, path: str, schema: StructType | None = None) -> bool:
+    """Make an empty batch table at ``path`` unless one exists; True if it was created.
+
+    With a schema the table keeps its column types and can be read while empty.
+    """
     fs = FileSystem(spark, path)
     if fs.exists(path):
         return False
+    if schema is not None:
+        create_table_as(spark.createDataFrame([], schema), path)
+        return True
     fs.mkdirs(path)
     return True
 

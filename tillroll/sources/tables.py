@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tillroll.session import FileSystem
+
 _TYPES = {
     "string": StringType(),
     "bigint": LongType(),
@@ -33,6 +35,10 @@ _TYPES = {
 }
 
 
+# Most that a streaming job takes in at once.
+STREAM_BATCH_BYTES = 64 * 2**30
+
+
 def schema_of(*fields: tuple[str, str]) -> StructType:
     """A nullable schema from ``(name, type)`` pairs, types named as Spark prints them."""
     return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
@@ -112,13 +118,16 @@ def rows_as_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFram
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open table ``name`` as a streaming source with its declared schema.
 
-    The file source watches the data folder and picks up only the table's own
-    files: ``<name>.parquet`` and later drops named ``<name>-<anything>.parquet``.
-    Each file is read once, in the order it arrived, and which files were read
-    is kept in the stream's checkpoint.
+    A table stored as a folder is read from there, with files that arrive in it
+    later.  A table stored as the single file ``<name>.parquet`` may be followed by
+    drops named ``<name>-<anything>.parquet`` beside it.  Each file is read once, and
+    which ones were read is kept in the stream's checkpoint.  A trigger takes about
+    ``STREAM_BATCH_BYTES`` at most.  A table with no file at all is an error.
     """
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-        .parquet(data_dir)
-    )
+    path, fs = table_path(data_dir, name), FileSystem(spark, data_dir)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+    if fs.is_folder(path):
+        return reader.parquet(path)
+    if not fs.exists(path) and not any(n.startswith(f"{name}-") for n in fs.list_names(data_dir)):
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(data_dir)
