@@ -84,8 +84,8 @@ def _line_passes(limits: Limits):
         return (words > 0) & ~(
             (per_word(r"[|»›•]") > limits.separators_per_word)
             | (per_word(r"[#*$%&<>]") > limits.symbols_per_word)
-            | (per_word(r"!!+|\?\?+") > limits.shouts_per_word)
-            | F.lower(line).rlike("|".join(BOILERPLATE))
+            | (per_word(r"[!?]{2,}") > limits.shouts_per_word)
+            | F.lower(line).rlike(rf"\b({'|'.join(BOILERPLATE)})")
         )
 
     return passes
