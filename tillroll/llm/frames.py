@@ -102,11 +102,12 @@ def running_sums(frame: DataFrame, group: str, key: str, amount: str) -> DataFra
     Rows of a group are ordered by ``key``, a uniform 64-bit hash.  The key range
     of a group is cut into as many slices as the square root of its rows, so that
     neither a slice nor the list of slice totals grows faster than that, and one
-    group may hold most of the table.  Group values must not be null.
+    group may hold most of the table.  Group values must not be null,
+    and few enough for one row each to be sent to every task.
     """
     slices = frame.groupBy(group).agg(F.ceil(F.sqrt(F.count("*"))).alias("_slices"))
     position = F.col(key).cast("double") / F.lit(2.0**64) + F.lit(0.5)
-    sliced = frame.join(slices, group).withColumn(
+    sliced = frame.join(F.broadcast(slices), group).withColumn(
         "_slice", F.least(F.floor(position * F.col("_slices")), F.col("_slices") - 1)
     )
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
