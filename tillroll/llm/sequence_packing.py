@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Token ids are remembered for this many different words in each worker.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class Slots(NamedTuple):
@@ -106,7 +107,7 @@ class WordTokenizer:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """For each text its ids, as little-endian 32-bit numbers."""
