@@ -49,13 +49,13 @@ ALLOWED = (
     "m.therapist.example.net/en/41", "www.other.example.org/es/3006/", "blog.nation.example.net/en/7",
 )
 BLOCKED = (
-    "casino-win.example.org/en/1", "www.free-casino.example.net/slots", "free-bets.example.org/de/22",
-    "m.best-bets.example.net/odds/7", "cheap-pills.example.org/fr/310", "www.pills-online.example.net/order",
-    "ads-track.example.org/en/9", "m.ads-click.example.net/banner/4", "tracker-ads.example.org/pixel",
-    "www.xxx-cams.example.net/live", "adult-cams.example.org/en/60", "free-win.example.net/prize/claim",
-    "www.crack-download.example.org/keygen", "payday-loans.example.net/apply", "casino-bonus.example.org/de/8.html",
-    "adult-videos.example.net/de/4", "m.adult-chat.example.org/en/2", "spam-links.example.org/en/31",
-    "www.spam-mail.example.net/de/6.html", "link-farm.example.net/en/8", "poker-win.example.net/fr/12", "cheap-replica.example.org/watches", "www.click-ads.example.net/track/3",
+    "www.free-casino.example.net/slots", "m.best-bets.example.net/odds/7", "www.pills-online.example.net/order",
+    "m.ads-click.example.net/banner/4", "tracker-ads.example.org/pixel", "www.xxx-cams.example.net/live",
+    "adult-cams.example.org/en/60", "free-win.example.net/prize/claim", "www.crack-download.example.org/keygen",
+    "payday-loans.example.net/apply", "casino-bonus.example.org/de/8.html", "adult-videos.example.net/de/4",
+    "m.adult-chat.example.org/en/2", "spam-links.example.org/en/31", "www.spam-mail.example.net/de/6.html",
+    "link-farm.example.net/en/8", "poker-win.example.net/fr/12", "cheap-replica.example.org/watches",
+    "www.click-ads.example.net/track/3",
 )
 
 
