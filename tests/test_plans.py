@@ -9,11 +9,13 @@ import io
 import pytest
 
 from test_reference_sql import CASES
+from tillroll.plans import delivery
 
-# Jobs whose window runs over already aggregated rows (per year, per array and value).
-WINDOWED = {"demographic_share", "top_retail_segments", "sort"}
+# Jobs whose window runs over already aggregated rows (per year, per array and value), or
+# over array blocks of a fixed length.
+WINDOWED = {"demographic_share", "top_retail_segments", "sort", "pizza_pairs", "longest_run"}
 # Jobs that write a table or read back what they wrote; their plan is a plain scan.
-WRITERS = {"loyalty_summary", "typed_runner_orders", "ratings_table_load", "clean_store"}
+WRITERS = {"loyalty_summary", "typed_runner_orders", "ratings_table_load", "clean_store", "purchase_history"}
 
 
 def _plan(df) -> str:
@@ -48,3 +50,20 @@ def test_columns_are_pruned_at_the_scan(spark, data_root):
 
     plan = _plan(sales.run_yearly_transactions(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<week_date:string,transactions:int>" in plan
+
+
+@pytest.mark.parametrize(
+    "job,shuffles",
+    [
+        (delivery.run_order_labels_per_line, 0), (delivery.run_ingredient_lists_per_line, 0),
+        (delivery.run_order_labels, 1), (delivery.run_ingredient_lists, 1), (delivery.run_kitchen_tickets, 1),
+    ],
+)
+def test_lines_are_shuffled_only_to_merge_them(spark, data_root, job, shuffles):
+    plan = _plan(job(spark, f"{data_root}/sf0.01")).split("===== Subqueries =====")[0]
+    assert plan.count("Arguments: hashpartitioning") == shuffles
+
+
+def test_scorecard_reads_each_table_once(spark, data_root):
+    plan = _plan(delivery.run_runner_scorecard(spark, f"{data_root}/sf0.01"))
+    assert plan.count("Location:") == 4

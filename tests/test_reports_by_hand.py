@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.operators.sequences import seq_delete_at, seq_insert_at
+from tillroll.operators.sequences import seq_delete_at, seq_insert_at, seq_longest_run
+from tillroll.plans import sales
 from tillroll.plans.delivery.pricing import profit
 from tillroll.plans.delivery.ratings import load_ratings_report
-from tillroll.plans.delivery.runners import order_report, prep_time_by_size
+from tillroll.plans.delivery.runners import order_report, prep_time_by_size, runner_scorecard, speed_trend
 from tillroll.plans.loyalty import promo_points, spend_before_join
 from tillroll.sources.sinks import read_table_at, replace_table
 from tillroll.sources.tables import rows_as_table, stream_table
@@ -109,3 +110,52 @@ def test_profit_pays_runners_by_the_kilometre(spark, orders):
     names = spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], "pizza_id long, pizza_name string")
     row = profit(*orders, names).first()
     assert (row.total_revenue, row.total_runner_payment, row.profit) == (34, Decimal("3"), Decimal("31"))
+
+
+def test_scorecard_counts_orders_and_ratings_once(spark, orders):
+    lines, runner_orders = orders
+    runners = spark.createDataFrame([(7,), (8,)], "runner_id long")
+    ratings = spark.createDataFrame([(1, 5), (1, 2), (1, 9), (2, None)], "order_id long, rating int")
+    rows = {r[0]: tuple(r)[1:] for r in runner_scorecard(runners, runner_orders, lines, ratings).collect()}
+    assert rows == {7: (2, Decimal("50.00"), 1, 15.0, 1, 3.5), 8: (0, None, 0, None, 0, None)}
+
+
+def test_speed_trend_is_the_slope_over_thirty_days(spark):
+    trip = lambda order, runner, day, km, took="30 mins": (order, runner, f"2021-01-{day:02} 10:00:00", km, took, None)
+    rows = [
+        trip(1, 1, 1, "10km"), trip(1, 1, 1, "10km"), trip(2, 1, 11, "12 km"), trip(3, 1, 21, "14"),
+        trip(4, 1, 22, "99", "0"), trip(5, 1, 23, "null"), trip(6, 2, 5, "5"), trip(7, 2, 5, "6"),
+        trip(8, None, 1, "5"), trip(9, None, 3, "5"), (10, 3, "null", "5", "10", None),
+    ]
+    table = spark.createDataFrame(
+        rows,
+        "order_id long, runner_id long, pickup_time string, distance string, duration string, cancellation string",
+    )
+    found = {r[0]: tuple(r)[1:] for r in speed_trend(table).collect()}
+    assert found.keys() == {1, 2, None}
+    assert found[1] == pytest.approx((3, 24.0, 12.0))
+    assert found[2] == (2, 11.0, None) and found[None] == (2, 10.0, 0.0)
+
+
+def test_longest_run_goes_on_across_blocks(spark):
+    arrays = {1: [4, 7, 7, 2, 2], 2: [3, 5, 3], 3: [1, 1, 1, 1, 1, 1, 1], 4: [9, 8, 8, 8, 8, 8, 9, 9], 5: [0]}
+    rows = [(seq, pos, value) for seq, values in arrays.items() for pos, value in enumerate(values)]
+    table = spark.createDataFrame(rows, "seq_id long, pos int, value int")
+    for block in (1, 2, 3, 100):
+        found = {r[0]: tuple(r)[1:] for r in seq_longest_run(table, block).collect()}
+        assert found == {1: (7, 1, 2), 2: (3, 0, 1), 3: (1, 0, 7), 4: (8, 1, 5), 5: (0, 0, 1)}
+
+
+def test_reports_read_the_stored_table(spark, data_root, tmp_path):
+    data_dir, path = f"{data_root}/sf0.01", f"{tmp_path}/clean_weekly_sales"
+    first = sorted(map(str, sales.reports_from_store(spark, data_dir, path).collect()))
+    again = sorted(map(str, sales.reports_from_store(spark, "/absent", path).collect()))
+    assert again == first
+    stored = sales.reports_from_store(spark, data_dir, path)
+    for name, own in (
+        ("sales_platform_share", sales.run_platform_share(spark, data_dir)),
+        ("sales_top_retail_segments", sales.run_top_retail_segments(spark, data_dir)),
+        ("sales_missing_weeks", sales.run_missing_weeks(spark, data_dir)),
+    ):
+        rows = stored.where(stored["report"] == name).select(*own.columns).collect()
+        assert sorted(map(str, rows)) == sorted(map(str, own.collect()))

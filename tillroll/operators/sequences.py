@@ -98,6 +98,40 @@ def seq_mode(seqs: DataFrame) -> DataFrame:
     return seq_totals(seqs).select("seq_id", "mode_value", "mode_count")
 
 
+def seq_longest_run(seqs: DataFrame, block: int = SORT_RUN) -> DataFrame:
+    """The longest run of equal neighbours in every array; of equally long ones the first.
+
+    -> ``seq_id, run_value, run_start, run_length``.  Runs are found inside blocks of
+    ``block`` positions.  Only those that touch a block's border can go on in the
+    next one, so at most two runs of each block are gathered to be joined.
+    """
+    place = F.row_number().over(Window.partitionBy("seq_id", "block", "value").orderBy("pos"))
+    pieces = (
+        seqs.withColumn("block", F.floor(F.col("pos") / block))
+        .withColumn("shift", F.col("pos") - place)
+        .groupBy("seq_id", "block", "value", "shift")
+        .agg(F.min("pos").alias("start"), F.count("*").alias("length"))
+    )
+    end = F.col("start") + F.col("length")
+    inside = (F.col("start") % block != 0) & (end % block != 0)
+    near = Window.partitionBy("seq_id", "part").orderBy("start")
+    goes_on = (F.lag(end).over(near) == F.col("start")) & (F.lag("value").over(near) == F.col("value"))
+    runs = (
+        pieces.withColumn("part", F.when(inside, F.col("block")).otherwise(-1))
+        .withColumn("new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("run", F.sum("new").over(near))
+        .groupBy("seq_id", "part", "run")
+        .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.first("value").alias("value"))
+    )
+    best = F.max(F.struct("length", (-F.col("start")).alias("early"), "value"))
+    return runs.groupBy("seq_id").agg(best.alias("best")).select(
+        "seq_id",
+        F.col("best.value").alias("run_value"),
+        (-F.col("best.early")).cast("int").alias("run_start"),
+        F.col("best.length").alias("run_length"),
+    )
+
+
 def seq_sort(seqs: DataFrame, run: int = SORT_RUN) -> DataFrame:
     """Every array sorted ascending, duplicates kept -> ``seq_id, pos, value``.
 
@@ -157,7 +191,9 @@ def seq_insert_at(seqs: DataFrame, index: int, value: int, allow_append: bool =
         F.when(F.col("pos") >= index, F.col("pos") + 1).otherwise(F.col("pos")).alias("pos"),
         "value",
     )
-    added = seqs.filter(F.col("pos") == probe).select("seq_id", F.lit(index).cast("int").alias("pos"), F.lit(value).cast("int").alias("value"))
+    added = seqs.filter(F.col("pos") == probe).select(
+        "seq_id", F.lit(index).cast("int").alias("pos"), F.lit(value).cast("int").alias("value")
+    )
     return shifted.unionByName(added)
 
 

@@ -61,3 +61,7 @@ def run_insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seq_totals(_seqs(spark, data_dir))
+
+
+def run_longest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.seq_longest_run(_seqs(spark, data_dir))

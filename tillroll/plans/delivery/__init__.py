@@ -223,3 +223,17 @@ def run_ratings_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_runner_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.runner_daily_load(*_t(spark, data_dir, "customer_orders", "runner_orders"))
+
+
+def run_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runners.speed_trend(*_t(spark, data_dir, "runner_orders"))
+
+
+def run_pizza_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.pizza_pairs(*_t(spark, data_dir, "customer_orders", "pizza_names"))
+
+
+def run_kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.kitchen_tickets(
+        *_t(spark, data_dir, "customer_orders", "pizza_names", "pizza_recipes", "pizza_toppings")
+    )

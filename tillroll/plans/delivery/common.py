@@ -110,36 +110,3 @@ def line_tokens(lines: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
         )
 
     return tokens_of("exclusions").unionByName(tokens_of("extras"))
-
-
-def line_contents(lines: DataFrame, *extra: str) -> DataFrame:
-    """Identical line contents collapsed to one row with their number of lines.
-
-    -> ``*extra, pizza_id, exclusions, extras, lines``.  Everything a label,
-    ingredient list or topping use depends on is in these columns, so work
-    done per content instead of per line is done once per distinct content,
-    and a content shared by millions of lines is counted map-side.
-    """
-    return lines.groupBy(*extra, "pizza_id", "exclusions", "extras").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-
-
-CONTENT_KEYS = ("pizza_id", "exclusions", "extras")
-
-
-def join_on_content(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join two frames on line content with null-safe equality, so NULL lists match.
-
-    The right side's content columns are renamed before the join, which keeps
-    the two sides apart even when both derive from the same scan; the result
-    carries the left side's content columns.
-    """
-    renamed = right
-    for k in CONTENT_KEYS:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in CONTENT_KEYS:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in CONTENT_KEYS])

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import is_present_list, ordinal_week_text, padded_day_name
+from tillroll.functions import (
+    is_present_list,
+    ordinal_week_text,
+    padded_day_name,
+    percentage,
+    rounded_ratio,
+)
+from tillroll.functions.ratios import WIDE
 from tillroll.plans.delivery.common import delivered_orders, lines_of_orders
 
 
@@ -43,17 +50,49 @@ def orders_by_runner(runner_orders: DataFrame) -> DataFrame:
 
 def items_by_type(lines: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered lines per pizza -> ``pizza_id, pizza_name, pizzas_delivered``."""
-    per_order = (
-        lines.filter(F.col("pizza_id").isNotNull())
-        .groupBy("order_id", "pizza_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    kept = lines_of_orders(per_order, delivered_orders(runner_orders))
     return (
-        kept.groupBy("pizza_id")
-        .agg(F.sum("n").alias("pizzas_delivered"))
+        lines_of_orders(lines, delivered_orders(runner_orders))
+        .groupBy("pizza_id")
+        .agg(F.count(F.lit(1)).alias("pizzas_delivered"))
         .join(pizza_names, "pizza_id")
-        .select("pizza_id", "pizza_name", F.col("pizzas_delivered").cast("bigint"))
+        .select("pizza_id", "pizza_name", "pizzas_delivered")
+    )
+
+
+def pizza_pairs(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
+    """Which pizzas are ordered together, and how much more often than chance.
+
+    -> ``pizza_id_a, pizza_id_b, pizza_name_a, pizza_name_b, orders_both,
+    percentage_of_a, percentage_of_b, lift`` with ``a < b``.  Orders are first counted
+    by their set of pizzas, so pairs are only written out for each different set.
+    """
+    named = F.struct("pizza_id", "pizza_name")
+    sets = (
+        lines.join(pizza_names, "pizza_id")
+        .groupBy("order_id").agg(F.sort_array(F.collect_set(named)).alias("pizzas"))
+        .groupBy("pizzas").agg(F.count("*").alias("orders"))
+        .withColumn("all_orders", F.sum("orders").over(Window.partitionBy()))
+    )
+    pairs = (
+        sets.select("orders", "all_orders", "pizzas", F.explode("pizzas").alias("a"))
+        .select("orders", "all_orders", "a", F.explode("pizzas").alias("b"))
+        .groupBy("a", "b", "all_orders").agg(F.sum("orders").alias("both"))
+    )
+    alone = F.when(F.col("a") == F.col("b"), F.col("both"))
+    counted = pairs.select(
+        "*",
+        F.max(alone).over(Window.partitionBy("a")).cast(WIDE).alias("with_a"),
+        F.max(alone).over(Window.partitionBy("b")).cast(WIDE).alias("with_b"),
+    ).where("a.pizza_id < b.pizza_id")
+    return counted.select(
+        F.col("a.pizza_id").alias("pizza_id_a"), F.col("b.pizza_id").alias("pizza_id_b"),
+        F.col("a.pizza_name").alias("pizza_name_a"), F.col("b.pizza_name").alias("pizza_name_b"),
+        F.col("both").alias("orders_both"),
+        percentage("both", "with_a").alias("percentage_of_a"),
+        percentage("both", "with_b").alias("percentage_of_b"),
+        rounded_ratio(
+            F.col("both").cast(WIDE) * F.col("all_orders"), F.col("with_a") * F.col("with_b"), scale=4
+        ).alias("lift"),
     )
 
 

@@ -27,21 +27,20 @@ def base_price(pizza_name: Column | str = "pizza_name", prices: dict[str, int] |
 
 
 def _picked_priced_lines(lines: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
-    per_content = lines.groupBy("order_id", "pizza_id", "extras").agg(F.count(F.lit(1)).alias("n"))
-    return lines_of_orders(per_content, picked_up_orders(runner_orders)).join(pizza_names, "pizza_id")
+    return lines_of_orders(lines, picked_up_orders(runner_orders)).join(pizza_names, "pizza_id")
 
 
 def revenue(lines: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Base price over picked-up lines -> ``total_revenue``."""
     priced = _picked_priced_lines(lines, runner_orders, pizza_names)
-    return priced.agg(F.sum(base_price() * F.col("n")).cast("bigint").alias("total_revenue"))
+    return priced.agg(F.sum(base_price()).cast("bigint").alias("total_revenue"))
 
 
 def revenue_with_extras(lines: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Base price plus 1 per listed extra token over picked-up lines -> ``total_revenue``."""
     priced = _picked_priced_lines(lines, runner_orders, pizza_names)
     per_line = base_price() + F.size(split_tokens("extras")) * F.lit(EXTRA_CHARGE)
-    return priced.agg(F.sum(per_line * F.col("n")).cast("bigint").alias("total_revenue"))
+    return priced.agg(F.sum(per_line).cast("bigint").alias("total_revenue"))
 
 
 def profit(lines: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import percentage
@@ -38,6 +39,7 @@ PROMO_CUTOFF = dt.date(2021, 1, 31)
 RETENTION_DAYS = 30
 
 SUMMARY_TABLE = "customer_loyalty_summary"
+HISTORY_TABLE = "diner_purchase_history"
 
 
 def _on_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -306,6 +308,55 @@ def member_retention(
     return monthly.withColumn("retention_percentage", percentage("retained", "members"))
 
 
+def purchase_history(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """All purchases of menu items, ready joined for looking things up.
+
+    -> ``customer_id, order_date, product_name, price, is_member, member_visit``.
+    Visits are the dates on which a member buys something, numbered from 1 from the
+    join date on; other purchases have none.  They are numbered over distinct dates,
+    so a customer with very many purchases is never gathered.
+    """
+    bought = _on_menu(purchases, menu)
+    visits = (
+        bought.select("customer_id", "order_date").distinct()
+        .join(members.select("customer_id", "join_date"), "customer_id")
+        .where("join_date <= order_date")
+        .select(
+            "customer_id", "order_date",
+            F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
+            .cast("bigint").alias("member_visit"),
+        )
+    )
+    return bought.join(visits, ["customer_id", "order_date"], "left").select(
+        "customer_id", "order_date", "product_name", "price",
+        F.col("member_visit").isNotNull().alias("is_member"), "member_visit",
+    )
+
+
+def _spelling(customer_id: Column | str) -> Column:
+    """An id without spaces at its ends and with A-Z in lower case."""
+    return F.translate(F.trim(customer_id), ascii_uppercase, ascii_lowercase)
+
+
+def misspelt_member_ids(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Purchases under an id that is no member's, but only by its case or outer spaces.
+
+    -> ``customer_id, member_id, purchases, total_spent``: the id as written, every
+    member it may belong to, its purchases and what they cost at menu prices.
+    """
+    per_id = (
+        purchases.join(menu.select("product_id", "price"), "product_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("purchases"), F.coalesce(F.sum("price"), F.lit(0)).alias("total_spent"))
+    )
+    strangers = per_id.join(members.select("customer_id"), "customer_id", "left_anti")
+    owners = members.select(F.col("customer_id").alias("member_id"), _spelling("customer_id").alias("spelling"))
+    return (
+        strangers.withColumn("spelling", _spelling("customer_id")).join(owners, "spelling")
+        .select("customer_id", "member_id", "purchases", "total_spent")
+    )
+
+
 # Jobs of (spark, data_dir) -------------------------------------------------
 
 
@@ -382,3 +433,19 @@ def run_loyalty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, _, members = _with_members(spark, data_dir)
     return member_retention(purchases, members)
+
+
+def store_purchase_history(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Write the purchase history as the table at ``table_path`` (replacing an
+    earlier run's output) and return the stored table."""
+    replace_table(purchase_history(*_with_members(spark, data_dir)), table_path)
+    return read_table_at(spark, table_path)
+
+
+def run_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{fresh_run_dir(spark, HISTORY_TABLE)}/{HISTORY_TABLE}"
+    return store_purchase_history(spark, data_dir, path)
+
+
+def run_misspelt_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return misspelt_member_ids(*_with_members(spark, data_dir))

@@ -9,6 +9,8 @@ bounded by years x months x groups, never by the data size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tillroll.functions import (
     rounded_ratio,
 )
 from tillroll.operators.relational import not_in, top_rows
-from tillroll.session import fresh_run_dir
+from tillroll.session import FileSystem, fresh_run_dir
 from tillroll.sources.sinks import create_table_as, read_table_at
 from tillroll.sources.tables import read_table
 
@@ -34,6 +36,10 @@ DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 UNKNOWN = "unknown"
 RETAIL = "Retail"
 SHOPIFY = "Shopify"
+# The week in which the business change takes effect, and the weeks compared on each side.
+CHANGE_WEEK = 25
+CHANGE_SPAN = 12
+CHANGE_AREAS = ("region", "platform", "customer_type", "age_band", "demographic")
 # The week numbers a year is checked against; week 53 is never reported missing.
 REPORTED_WEEKS = (1, 52)
 
@@ -218,6 +224,56 @@ def segment_growth(clean: DataFrame) -> DataFrame:
     )
 
 
+def change_impact(clean: DataFrame, change_week: int = CHANGE_WEEK, span: int = CHANGE_SPAN) -> DataFrame:
+    """Sales in the ``span`` weeks before and after a business change, by year and area.
+
+    -> ``calendar_year, area, area_value, sales_before, sales_after,
+    change_percentage``.  The change takes effect in ``change_week``, and the same weeks
+    of other years show what would have been usual.  Records are summed once, by
+    all areas together, and those few sums are then regrouped for each area.
+    """
+    week, sales = F.col("week_number"), F.col("sales")
+    sums = clean.where(week.between(change_week - span, change_week + span - 1)).groupBy(
+        "calendar_year", *CHANGE_AREAS
+    ).agg(
+        F.sum(F.when(week < change_week, sales).otherwise(0)).alias("before"),
+        F.sum(F.when(week >= change_week, sales).otherwise(0)).alias("after"),
+    )
+    by_area = sums.unpivot(["calendar_year", "before", "after"], list(CHANGE_AREAS), "area", "area_value")
+    return (
+        by_area.groupBy("calendar_year", "area", "area_value")
+        .agg(F.sum("before").alias("sales_before"), F.sum("after").alias("sales_after"))
+        .withColumn("change_percentage", percentage(F.col("sales_after") - F.col("sales_before"), "sales_before"))
+    )
+
+
+REPORTS = {
+    "sales_weekdays": weekdays,
+    "sales_missing_weeks": missing_weeks,
+    "sales_yearly_transactions": yearly_transactions,
+    "sales_region_month": region_month,
+    "sales_platform_transactions": platform_transactions,
+    "sales_platform_share": platform_share,
+    "sales_demographic_share": demographic_share,
+    "sales_top_retail_segments": top_retail_segments,
+    "sales_avg_transaction": avg_transaction,
+}
+REPORT_COLUMNS = (
+    "report", "day_of_week", "week_number", "calendar_year", "month_number", "region", "platform", "age_band",
+    "demographic", "total_transactions", "total_sales", "retail_percentage", "shopify_percentage", "percentage",
+    "avg_transaction_size",
+)
+
+
+def all_reports(clean: DataFrame) -> DataFrame:
+    """The rows of all sales reports in one table, named in ``report``.
+
+    A column that a report does not have is NULL in its rows.
+    """
+    named = [make(clean).withColumn("report", F.lit(name)) for name, make in REPORTS.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).select(*REPORT_COLUMNS)
+
+
 # Jobs of (spark, data_dir) -------------------------------------------------
 
 
@@ -285,3 +341,18 @@ def run_avg_transaction_weighted(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_growth(_clean(spark, data_dir))
+
+
+def run_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_impact(_clean(spark, data_dir))
+
+
+def reports_from_store(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """All sales reports over the clean table at ``table_path``, which is built first if absent."""
+    if not FileSystem(spark, table_path).exists(table_path):
+        store_clean_weekly_sales(spark, data_dir, table_path)
+    return all_reports(read_table_at(spark, table_path))
+
+
+def run_reports_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports_from_store(spark, data_dir, f"{fresh_run_dir(spark, CLEAN_TABLE)}/{CLEAN_TABLE}")
