@@ -9,6 +9,7 @@ import pytest
 
 from tillroll.operators.sequences import seq_delete_at, seq_insert_at, seq_longest_run
 from tillroll.plans import sales
+from tillroll.plans.delivery.common import line_tokens
 from tillroll.plans.delivery.pricing import profit
 from tillroll.plans.delivery.ratings import load_ratings_report
 from tillroll.plans.delivery.runners import order_report, prep_time_by_size, runner_scorecard, speed_trend
@@ -159,3 +160,11 @@ def test_reports_read_the_stored_table(spark, data_root, tmp_path):
     ):
         rows = stored.where(stored["report"] == name).select(*own.columns).collect()
         assert sorted(map(str, rows)) == sorted(map(str, own.collect()))
+
+
+def test_lines_without_tokens_can_be_kept(spark):
+    lines = spark.createDataFrame([(1, "2, 3", None), (2, "null", "")], "order_id long, exclusions string, extras string")
+    tokens = lambda **how: {tuple(r) for r in line_tokens(lines, "order_id", **how).collect()}
+    named = {(1, "exclusions", "2"), (1, "exclusions", "3")}
+    assert tokens() == named
+    assert tokens(outer=True) == named | {(1, "extras", None), (2, "exclusions", None), (2, "extras", None)}
