@@ -8,11 +8,13 @@ before the next step reads it, so a lost executor repeats one step at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.exact_duplicates import exact_duplicates
-from tillroll.llm.frames import corpus_table
+from tillroll.llm.frames import checkpointed, corpus_table, numbered
 from tillroll.llm.language_id import UNDETERMINED, language_of, train_language_model
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.sequence_packing import pack_documents, read_vocabulary
@@ -20,10 +22,26 @@ from tillroll.llm.source_mixing import mix_sources, mixed_documents
 from tillroll.session import fresh_run_dir
 
 
-def _without_dropped(documents: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents whose id is not among the judged rows that go."""
-    dropped = judged.where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, documents["doc_id"] == F.col("_dropped"), "left_anti")
+def _one_of_each(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """One document of each group that ``judge`` names in its column ``group``.
+
+    Every row is judged under a number of its own, so repeated and missing ids do
+    no harm.  The row with the smallest id stays, and one without id only where no
+    other of its group has one.
+    """
+    rows = numbered(documents, "_row")
+    judged = judge(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = checkpointed(
+        judged.where("not kept").select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    )
+    # A group goes by the number of its first row.
+    firsts = others.select(F.col("_group").alias("_row"), "_group").distinct()
+    members = others.unionByName(firsts).join(rows.select("_row", "doc_id"), "_row")
+    staying = members.groupBy("_group").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("best")
+    ).select("best._row")
+    dropped = members.select("_row").join(staying, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +52,12 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without_dropped(documents, exact_duplicates(documents))
+    return _one_of_each(documents, exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    return _without_dropped(documents, near_duplicates(documents))
+    return _one_of_each(documents, near_duplicates, "component_id")
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

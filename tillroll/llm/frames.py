@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import fresh_run_dir, shared_dir
 from tillroll.sources.tables import table_path
 
 
@@ -24,6 +24,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def numbered(frame: DataFrame, column: str) -> DataFrame:
+    """The rows, each with a number of its own in ``column``.
+
+    They are stored in the shared folder first: numbers that are worked out again
+    can come out differently.
+    """
+    path = fresh_run_dir(frame.sparkSession, "rows")
+    frame.withColumn(column, F.monotonically_increasing_id()).write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def worked_out_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where the value is computed a single time however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
