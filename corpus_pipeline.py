@@ -18,7 +18,7 @@ from tillroll.llm.frames import checkpointed, corpus_table, numbered
 from tillroll.llm.language_id import UNDETERMINED, language_of, train_language_model
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.sequence_packing import pack_documents, read_vocabulary
-from tillroll.llm.source_mixing import mix_sources, mixed_documents
+from tillroll.llm.source_mixing import mixed_documents
 from tillroll.session import fresh_run_dir
 
 
@@ -62,7 +62,7 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents of every source as often as its target weight asks for."""
-    return mixed_documents(documents, mix_sources(documents))
+    return mixed_documents(documents)
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_copies, drop_near_copies
+from corpus_pipeline import drop_copies, drop_near_copies, mix
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 LONG = " ".join(f"word{i}" for i in range(100))
@@ -37,3 +37,10 @@ def test_near_copies_under_one_id_are_judged_by_text(spark):
     rows = [(3, LONG), (5, LONG + " more"), (5, "something else"), (None, LONG + " again")]
     found = left(drop_near_copies(spark, documents(spark, rows), ""))
     assert found == Counter([(3, LONG), (5, "something else")])
+
+
+def test_mix_takes_each_row_for_itself(spark):
+    rows = [(7, "a b"), (7, "a b"), (7, "c d e"), (None, "f g"), (None, "h"), (2, ""), (3, None)]
+    found = left(mix(spark, documents(spark, rows), ""))
+    # A single source is taken exactly once.
+    assert found == Counter(row for row in rows if row[1])

@@ -3,7 +3,8 @@
 Every document gets a hash-random key.  Within each source the documents are
 ordered by it, running sums of their words are taken, and the order is cut where
 the source's budget ends.  A budget above the source's size first takes whole
-epochs.  The keys depend only on ids, so reruns take the same documents.
+epochs.  The keys depend only on ids, or on the texts of rows without one, so reruns
+take the same documents.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import checkpointed, corpus_table, running_sums
+from tillroll.llm.frames import checkpointed, corpus_table, numbered, running_sums
 from tillroll.llm.words import word_count
 
 # No source is repeated more often than this.
@@ -55,18 +56,23 @@ def mix_sources(
     documents: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     most_epochs: int = MOST_EPOCHS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per row of ``documents(doc_id, text, source)`` with the words that the mix takes.
 
-    Returns ``doc_id, size, source_size, target, taken``.  ``weights`` names a
-    weight for every source, by default those of :func:`cycled_weights`; one row
+    Returns ``doc_id, size, source_size, target, taken`` and the columns of
+    ``documents`` named in ``carried``.  ``weights`` names a weight for every source, by default those of :func:`cycled_weights`; one row
     for each source passes through the driver, as the list of weights does.
     Null and empty texts have size 0 and are taken 0 times; a missing source is a
-    source of its own; rows without id share one key.  An empty table gives an
-    empty result.
+    source of its own; rows without id are drawn by their text.  An empty table
+    gives an empty result.
     """
     sized = checkpointed(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+        documents.select(
+            "doc_id", "source", *carried,
+            word_count(F.col("text")).alias("size"),
+            F.xxhash64(F.lit("mix"), F.coalesce("doc_id", F.xxhash64("text"))).alias("key"),
+        )
     )
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights or cycled_weights(list(sizes)), most_epochs)
@@ -75,33 +81,38 @@ def mix_sources(
         "source_number long, source_name string, source_size long, target double",
     )
     keyed = sized.join(plan, F.col("source").eqNullSafe(F.col("source_name"))).select(
-        "doc_id", "size", "source_number", "source_size", "target",
-        F.xxhash64(F.lit("mix"), "doc_id").alias("key"),
+        "doc_id", *carried, "size", "source_number", "source_size", "target", "key"
     )
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size")
     part = F.least(F.greatest(rest - F.col("before"), F.lit(0)), F.col("size"))
     return running_sums(keyed, "source_number", "key", "size").select(
-        "doc_id", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", (epochs * F.col("size") + part).cast("long").alias("taken"),
+        *carried,
     )
 
 
-def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_documents(
+    documents: DataFrame,
+    weights: Mapping[str | None, float] | None = None,
+    most_epochs: int = MOST_EPOCHS,
+) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, to the nearest whole copy.
 
-    ``mix`` is the result of :func:`mix_sources` for the same documents.  Only the
+    Arguments are those of :func:`mix_sources`.  Every row counts for itself, also
+    where ids are repeated or missing; texts without words are not taken.  Only the
     document at the cut of a source can be taken in part, so each source is off its
     target by half a document at most.
     """
-    copies = mix.select(
-        F.col("doc_id").alias("_doc"),
-        F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"),
+    rows = numbered(documents, "_row")
+    copies = mix_sources(rows, weights, most_epochs, ["_row"]).select(
+        "_row", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")
     ).where("_copies > 0")
     return (
-        documents.join(copies, F.col("doc_id") == F.col("_doc"))
+        rows.join(copies, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(*[documents[c] for c in documents.columns])
+        .select(documents.columns)
     )
 
 
