@@ -45,8 +45,15 @@ def _one_of_each(documents: DataFrame, judge: Callable[[DataFrame], DataFrame],
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    found = language_of(train_language_model(documents))(F.col("text"))
+    """Documents whose language can be told; those without any letter go.
+
+    Where no document names its language there is nothing to learn from, and all
+    documents with a letter stay.
+    """
+    model = train_language_model(documents)
+    if not model.families:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(model)(F.col("text"))
     return documents.where(found["lang_pred"] != UNDETERMINED)
 
 

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on repeated and id-less rows.
+"""Stages of the corpus pipeline on repeated, id-less and unlabelled rows.
 
 All texts here are made up for the tests.
 """
@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_copies, drop_near_copies, mix
+from corpus_pipeline import drop_copies, drop_near_copies, keep_identified, mix
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 LONG = " ".join(f"word{i}" for i in range(100))
@@ -44,3 +44,9 @@ def test_mix_takes_each_row_for_itself(spark):
     found = left(mix(spark, documents(spark, rows), ""))
     # A single source is taken exactly once.
     assert found == Counter(row for row in rows if row[1])
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words"), (2, "12 !!"), (3, None), (None, "été"), (4, "слово")]
+    found = left(keep_identified(spark, documents(spark, rows), ""))
+    assert found == Counter([(1, "plain words"), (None, "été"), (4, "слово")])
