@@ -1,7 +1,8 @@
 """Rule-based cleaning, line by line first and then by document.
 
 Each line is held against rules on its punctuation, on navigation and on
-boilerplate phrases.  Lines that fail go, and a document that loses too much of
+boilerplate phrases, which count only where they make up much of the line.  Lines
+that fail go, and a document that loses too much of
 its text with them is rejected.  Before that, documents that are too short or
 mostly repeat themselves fail outright.  Everything is built-in column functions.
 """
@@ -25,6 +26,7 @@ BOILERPLATE = (
     "enable javascript", "log in", "lorem ipsum", "privacy policy", "read more", "sign up",
     "subscribe to our", "terms of service", "terms of use",
 )
+_PHRASES = rf"\b(?:{'|'.join(BOILERPLATE)})\b"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class Limits:
     separators_per_word: int = 10
     symbols_per_word: int = 50
     shouts_per_word: int = 30
+    boilerplate_words: int = 25
     lost_characters: int = 40
 
 
@@ -77,6 +80,10 @@ def _repeated_words(words: Column) -> Column:
     return worked_out_once(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
 
 
+def _words_in_phrases(line: Column) -> Column:
+    return _in_words(F.array_join(F.regexp_extract_all(line, F.lit(_PHRASES), F.lit(0)), " "))
+
+
 def _line_passes(limits: Limits):
     def passes(line: Column) -> Column:
         words = _in_words(line)
@@ -85,7 +92,10 @@ def _line_passes(limits: Limits):
             (per_word(r"[|»›•]") > limits.separators_per_word)
             | (per_word(r"[#*$%&<>]") > limits.symbols_per_word)
             | (per_word(r"[!?]{2,}") > limits.shouts_per_word)
-            | F.lower(line).rlike(rf"\b({'|'.join(BOILERPLATE)})")
+            | (
+                F.lower(line).rlike(_PHRASES)
+                & (100 * _words_in_phrases(F.lower(line)) > limits.boilerplate_words * words)
+            )
         )
 
     return passes
