@@ -73,7 +73,7 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Places of all documents in sequences of 1024 tokens."""
+    """Token ids of all documents, placed in sequences of 1024."""
     return pack_documents(documents, read_vocabulary())
 
 

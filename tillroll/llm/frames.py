@@ -24,15 +24,19 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but compressed, for rows that hold texts or tokens."""
+    path = fresh_run_dir(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def numbered(frame: DataFrame, column: str) -> DataFrame:
     """The rows, each with a number of its own in ``column``.
 
-    They are stored in the shared folder first: numbers that are worked out again
-    can come out differently.
+    They are stored first: numbers that are worked out again can come out differently.
     """
-    path = fresh_run_dir(frame.sparkSession, "rows")
-    frame.withColumn(column, F.monotonically_increasing_id()).write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    return stored(frame.withColumn(column, F.monotonically_increasing_id()))
 
 
 def worked_out_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -11,7 +11,6 @@ length are then numbered in parallel and look up their places by number.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -23,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import checkpointed, corpus_table, running_sums
+from tillroll.llm.frames import corpus_table, running_sums, stored
 
 SEQUENCE_TOKENS = 1024
 # Id that ends a document.
@@ -148,25 +147,24 @@ def _pieces(vocabulary: str, capacity: int, end_id: int):
                 length = total if total <= capacity else total % capacity or capacity
                 piece = 0
                 while start < total:
-                    crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                    rows.append((doc_id, piece, start, length, crc))
+                    rows.append((doc_id, piece, start, length, ids[4 * start : 4 * (start + length)]))
                     start, length, piece = start + length, capacity, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "token_ids"])
 
     return cut
 
 
 def _places(plan: list[Slots]):
+    """A column function: the place of the piece with a given length and number among those of its length."""
     table = np.array(sorted(plan), dtype=np.int64).reshape(-1, 5)
     starts = table[:, 0] << 48 | table[:, 1]
 
-    def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            number = frame.pop("before").to_numpy()
-            row = np.searchsorted(starts, frame["length"].to_numpy() << 48 | number, side="right") - 1
-            frame["sequence_id"] = table[row, 3] + number - table[row, 1]
-            frame["offset"] = table[row, 4]
-            yield frame
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        row = np.searchsorted(starts, length.to_numpy() << 48 | number.to_numpy(), side="right") - 1
+        return pd.DataFrame(
+            {"sequence_id": table[row, 3] + number.to_numpy() - table[row, 1], "offset": table[row, 4]}
+        )
 
     return place
 
@@ -174,31 +172,33 @@ def _places(plan: list[Slots]):
 def pack_documents(
     documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
 ) -> DataFrame:
-    """Places in sequences of ``capacity`` tokens for all rows of ``documents(doc_id, text)``.
+    """All rows of ``documents(doc_id, text)`` as token ids, placed in sequences of ``capacity`` tokens.
 
     ``vocabulary`` is the content of a tokenizer's JSON file.  A document is its
     token ids followed by ``end_id``; only one that is longer than a sequence is
     cut, into full sequences after a first piece with what is left over.  Returns a
-    row for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset``, where ``start`` counts the document's tokens before the piece.  Null
-    texts are empty and consist of the end id; every repeated row is packed as a
+    row for each piece: ``doc_id, piece, start, length, token_ids, sequence_id,
+    offset``, where ``start`` counts the document's tokens before the piece and
+    ``token_ids`` holds its ids as little-endian 32-bit numbers.  A sequence is the
+    ``token_ids`` of its pieces in the order of ``offset``.  Null texts are empty and consist of the end id; every repeated row is packed as a
     document of its own.  Other columns are ignored; an empty table gives no rows.
     """
-    pieces = checkpointed(
+    pieces = stored(
         documents.select("doc_id", "text").mapInPandas(
             _pieces(vocabulary, capacity, end_id),
-            "doc_id long, piece int, start long, length long, ids_crc32 long",
+            "doc_id long, piece int, start long, length long, token_ids binary",
         )
     )
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in pieces.groupBy("length").count().collect():  # one row for each length
         counts[row["length"]] = row["count"]
-    keyed = pieces.withColumn("key", F.xxhash64("doc_id", "piece")).withColumn("one", F.lit(1))
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    owner = F.coalesce("doc_id", F.xxhash64("token_ids"))
+    keyed = pieces.withColumn("key", F.xxhash64(owner, "piece")).withColumn("one", F.lit(1))
+    place = _places(packing_plan(counts, capacity))
     return (
         running_sums(keyed, "length", "key", "one")
-        .select(*pieces.columns, "before")
-        .mapInPandas(_places(packing_plan(counts, capacity)), f"{columns}, sequence_id long, offset long")
+        .select(*pieces.columns, place("length", "before").alias("place"))
+        .select(*pieces.columns, "place.*")
     )
 
 
@@ -209,5 +209,7 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole corpus packed into sequences of 1024 tokens."""
-    return pack_documents(corpus_table(spark, data_dir, "documents"), read_vocabulary())
+    """The whole corpus packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    return pack_documents(corpus_table(spark, data_dir, "documents"), read_vocabulary()).select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
