@@ -5,7 +5,8 @@ overlapping windows, sized so that a notice always lies whole in one of them.  T
 smallest shingle hashes of a window, under many hash functions, retrieve the
 templates that share one; with 32 functions a notice that fills a quarter of its
 window is found with probability 0.9999.  What was retrieved is confirmed by the
-exact share of the template's shingles in the window.
+exact share of the template's shingles in the window, and by the words that tell
+it from its relatives.
 
 A text without any word that every shingle of some template needs cannot match,
 and is not read further.  Everything is built-in column functions.
@@ -13,8 +14,10 @@ and is not read further.  Everything is built-in column functions.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,8 @@ SHINGLE_WORDS = 5
 CONTAINED_PERCENT = 80
 HASHES = 32
 
-# Notices that state a licence, as they are usually written.
+# Notices that state a licence, as they are usually written; each line is a wording of its own.
+# What stands in braces tells licences and versions apart and must be there word for word.
 TEMPLATES = {
     "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -36,20 +40,54 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, "
         "are permitted provided that the following conditions are met"
     ),
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to",
+    "EPL-1.0": "made available under the terms of {the Eclipse Public License v1.0}",
+    "EPL-2.0": (
+        "made available under the terms of {the Eclipse Public License 2.0}\n"
+        "made available under the terms of {the Eclipse Public License v. 2.0}\n"
+        "made available under the terms of {the Eclipse Public License v2.0}"
+    ),
     "GPL-notice": (
         "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation"
+        "{the GNU General Public License} as published by the Free Software Foundation"
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
     ),
-    "MIT": "Released under the MIT License.",
+    "MIT": "Released under the MIT License.\nLicensed under the MIT License.",
     "MIT-notice": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files"
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of {the Mozilla Public License, v. 2.0}.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+for _name, _kind, _version in (
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+):
+    TEMPLATES[_name] = (
+        f"This work is licensed under the {{GNU {_kind} Public License, version {_version}}}.\n"
+        f"Licensed under the {{GNU {_kind} Public License v{_version}}}."
+    )
+    TEMPLATES[f"{_name}-notice"] = (
+        "is free software: you can redistribute it and/or modify it under the terms of "
+        f"{{the GNU {_kind} Public License}} as published by the Free Software Foundation, "
+        f"either {{version {_version} of the License}}"
+    )
+for _name, _kind in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        _title = _kind.replace("NoDerivatives", "NoDerivs") if _version == "3.0" else _kind
+        TEMPLATES[f"CC-{_name}-{_version}"] = (
+            f"This work is licensed under a {{Creative Commons {_title} {_version}}} {_scope} License.\n"
+            f"Licensed under CC {_name} {_version}."
+        )
 
 
 def _words(text: Column) -> Column:
@@ -61,6 +99,19 @@ def _template_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
+class Wording(NamedTuple):
+    """One wording of a notice: its distinct shingles, and those that a text must have."""
+
+    name: str
+    shingles: list[str]
+    required: list[str]
+
+
+def _runs(text: str, size: int) -> list[list[str]]:
+    words = _template_words(text)
+    return [words[i : i + size] for i in range(len(words) - size + 1)]
+
+
 def _shingles(words: Column, size: int) -> Column:
     """All runs of ``size`` words, joined by spaces."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
@@ -81,24 +132,28 @@ def _minima(shingles: Column) -> Column:
 
 
 def _matches(
-    spark: SparkSession, shingles: Column, width: int, members: Mapping[str, list[str]], contained_percent: int
+    spark: SparkSession, shingles: Column, width: int, members: Sequence[Wording], contained_percent: int
 ) -> Column:
     """Names of the templates that some window of ``2 * width`` shingles holds, and nulls for the others."""
-    table = spark.createDataFrame([(own,) for own in members.values()], "shingles array<string>").coalesce(1)
-    minima = F.lit(sorted({h for row in table.select(_minima(F.col("shingles"))).collect() for h in row[0]}))
+    table = spark.createDataFrame([(member.shingles,) for member in members], "shingles array<string>").coalesce(1)
+    minima = sorted({h for row in table.select(_minima(F.col("shingles"))).collect() for h in row[0]})
+
+    def name_if_held(windows: Column, member: Wording) -> Column:
+        shared = lambda window, own: F.size(F.array_intersect(window, F.array(*[F.lit(s) for s in own])))
+
+        def held(window: Column) -> Column:
+            enough = 100 * shared(window, member.shingles) >= contained_percent * len(member.shingles)
+            return enough & (shared(window, member.required) == len(member.required)) if member.required else enough
 
-    def name_if_held(windows: Column, name: str, own: list[str]) -> Column:
-        template = F.array(*[F.lit(s) for s in own])
-        shared = lambda window: F.size(F.array_intersect(window, template))
-        return F.when(F.exists(windows, lambda w: 100 * shared(w) >= contained_percent * len(own)), F.lit(name))
+        return F.when(F.exists(windows, held), F.lit(member.name))
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(shingles), F.lit(1)), F.lit(width))
     windows = F.filter(
         F.transform(starts, lambda start: F.slice(shingles, start, 2 * width)),
-        lambda window: F.arrays_overlap(_minima(window), minima),
+        lambda window: F.exists(_minima(window), lambda least: least.isin(minima)),
     )
     return worked_out_once(
-        windows, lambda held: F.array(*[name_if_held(held, name, own) for name, own in members.items()])
+        windows, lambda held: F.array(*[name_if_held(held, member) for member in members])
     )
 
 
@@ -108,20 +163,24 @@ def find_licenses(
     """``doc_id, licenses`` for each row of ``documents(doc_id, text)``.
 
     ``licenses`` has the names of the templates of which some window holds at least
-    ``contained_percent`` of the shingles, in order.  A template of fewer than five
-    words counts as one shingle.  Null and empty texts have none; other columns are
+    ``contained_percent`` of the shingles, in order.  Each line of a template is a
+    wording of its own, and runs of five or more words in braces must be there as they
+    are.  A wording of fewer than five words counts as one shingle.  Null and empty texts have none; other columns are
     ignored, repeated rows are judged alike, and an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    classes: dict[tuple[int, int], dict[str, list[str]]] = defaultdict(dict)
+    classes: dict[tuple[int, int], list[Wording]] = defaultdict(list)
     needed: set[str] = set()
     for name, notice in templates.items():
-        words = _template_words(notice)
-        size = min(SHINGLE_WORDS, len(words))
-        runs = [words[i : i + size] for i in range(len(words) - size + 1)]
-        needed |= needed_words(runs)
-        width = 1 << (len(runs) - 1).bit_length()
-        classes[size, width][name] = sorted({" ".join(run) for run in runs})
+        for wording in notice.split("\n"):
+            size = min(SHINGLE_WORDS, len(_template_words(wording)))
+            runs = _runs(wording, size)
+            required = [run for part in re.findall(r"\{(.*?)\}", wording) for run in _runs(part, size)]
+            needed |= needed_words(required[:1] or runs)
+            # Two shingles fill a quarter of the windows for four.
+            width = 1 if len(runs) == 1 else max(4, 1 << (len(runs) - 1).bit_length())
+            distinct = [sorted({" ".join(run) for run in part}) for part in (runs, required)]
+            classes[size, width].append(Wording(name, *distinct))
 
     text = F.coalesce(F.col("text"), F.lit(""))
     possible = F.lower(text).rlike(r"(?<![\p{L}\p{N}])(" + "|".join(sorted(needed)) + r")(?![\p{L}\p{N}])")
@@ -136,7 +195,7 @@ def find_licenses(
         ])
 
     found = F.when(
-        F.col("words").isNotNull(), F.sort_array(F.array_compact(worked_out_once(F.col("words"), names)))
+        F.col("words").isNotNull(), F.sort_array(F.array_distinct(F.array_compact(worked_out_once(F.col("words"), names))))
     )
     return read.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("licenses"))
 
