@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,10 +210,10 @@ def _first_step(chances: np.ndarray):
 
 
 class Model(NamedTuple):
-    """Log chances of the outcomes, weights of both softmaxes and the factor of each feature."""
+    """Log chances of the outcomes, the weights of both softmaxes as sent to all workers, and each feature's factor."""
 
     bias: np.ndarray
-    weights: np.ndarray
+    weights: Broadcast
     factors: np.ndarray
 
     def predict(self, cells: np.ndarray, rows: list[np.ndarray]) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -222,13 +222,13 @@ class Model(NamedTuple):
             batch = slice(start, start + _BATCH)
             classes = cells[batch] >> _CLASS_BITS
             for table, (outcome, bias) in enumerate(((classes, self.bias[:1]), (cells[batch] % CLASSES, self.bias[1 + classes]))):
-                used = self.weights[table][rows[table][:, batch]].astype(np.float32)
+                used = self.weights.value[table][rows[table][:, batch]].astype(np.float32)
                 scores = bias + np.tensordot(self.factors[table], used, axes=1)
                 scores -= scores.max(axis=1, keepdims=True)
                 yield table, batch, outcome, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), used
 
 
-def _slopes(model):
+def _slopes(model: Model):
     """Gradient and curvature of the log probability by the factors, over the tuning documents."""
 
     def slopes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,7 +237,7 @@ def _slopes(model):
             for row in zip(*[frame[name] for name in _TOKEN_COLUMNS]):
                 chunk = Chunk.read(*row)
                 cells, *rows = chunk.features(chunk.tuning())
-                for table, _, outcome, logs, used in model.value.predict(cells, rows):
+                for table, _, outcome, logs, used in model.predict(cells, rows):
                     chances = np.exp(logs)
                     mean = np.einsum("tk,ftk->ft", chances, used)
                     total[table, 0] += (used[:, np.arange(len(outcome)), outcome] - mean).sum(axis=1)
@@ -263,12 +263,12 @@ def _train(chunks: DataFrame, cells: np.ndarray) -> Model:
     ):
         weights[row["part"]] = np.frombuffer(row["weights"], np.float16)
     model = Model(
-        np.log(chances).astype(np.float32), weights.reshape(2, -1, CLASSES),
+        np.log(chances).astype(np.float32), context.broadcast(weights.reshape(2, -1, CLASSES)),
         np.full((2, FEATURES), 1 / FEATURES, dtype=np.float32),
     )
     for _ in range(ROUNDS):
         sums = np.zeros((2, 1 + FEATURES, FEATURES))
-        for row in tokens.mapInPandas(_slopes(context.broadcast(model)), "cell int, value double").groupBy("cell").agg(
+        for row in tokens.mapInPandas(_slopes(model), "cell int, value double").groupBy("cell").agg(
             F.sum("value").alias("value")
         ).collect():
             sums.ravel()[row["cell"]] = row["value"]
@@ -277,7 +277,7 @@ def _train(chunks: DataFrame, cells: np.ndarray) -> Model:
     return model
 
 
-def _score(model, learned: int, known: int, cells: np.ndarray):
+def _score(model: Model, learned: int, known: int, cells: np.ndarray):
     """Scores of the documents in one chunk, given the total counts of its words."""
     unseen = UNSEEN / (learned + UNSEEN * (known + 1))
 
@@ -290,7 +290,7 @@ def _score(model, learned: int, known: int, cells: np.ndarray):
         share = np.where(seen, np.log10(np.maximum(totals, 1) / np.maximum(cells[_cells(chunk.words)], 1)), np.log10(unseen))
         in_context = np.full(len(chunk.tokens), np.log10(max(1 - unseen, unseen)))
         token_cells, *rows = chunk.features(np.ones(len(chunk.lengths), dtype=bool))
-        for _, batch, outcome, logs, _ in model.value.predict(token_cells, rows):
+        for _, batch, outcome, logs, _ in model.predict(token_cells, rows):
             in_context[batch] += logs[np.arange(len(outcome)), outcome] / np.log(10)
         by_document = lambda values: np.add.reduceat(values, chunk.starts)
         return pd.DataFrame({
@@ -334,7 +334,7 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     for row in answers.select(F.posexplode("cells")).groupBy("pos").agg(F.sum("col").alias("tokens")).collect():
         cells[row["pos"]] = row["tokens"]
     learned = int(cells.sum())
-    model = documents.sparkSession.sparkContext.broadcast(_train(chunks, cells))
+    model = _train(chunks, cells)
     return (
         chunks.groupBy("chunk").cogroup(answers.select("range", F.col("chunk").alias("chunk_"), "totals").groupBy("chunk_"))
         .applyInPandas(_score(model, learned, known, cells), _SCORE_SCHEMA)
