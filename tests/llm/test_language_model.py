@@ -37,7 +37,7 @@ def rows():
     return rows + [(None, "uvw xyz", True), (2**60 + 1, "uvw xyz", None), (5, texts[5], True)]
 
 
-@pytest.mark.parametrize("chunk_tokens,range_words", [(2**22, 2**21), (500, 300)])
+@pytest.mark.parametrize("chunk_tokens,range_words", [(2**20, 2**21), (500, 300)])
 def test_counts_and_base_scores_are_exact(spark, rows, monkeypatch, chunk_tokens, range_words):
     monkeypatch.setattr(language_model, "_RANGE_WORDS", range_words)
     monkeypatch.setattr(language_model, "CHUNK_TOKENS", chunk_tokens)

@@ -46,7 +46,7 @@ TUNING_SHARE = 8
 # A word that was never learned has the share of this many occurrences.
 UNSEEN = 0.1
 
-CHUNK_TOKENS = 2**22
+CHUNK_TOKENS = 2**20
 _RANGE_WORDS = 2**21
 _BATCH = 2**15
 _PART = 2**16
@@ -169,7 +169,7 @@ def _count_features(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cells, *rows = chunk.features(chunk.learn & ~chunk.tuning())
             for table, outcome in enumerate((cells >> _CLASS_BITS, cells % CLASSES)):
                 for feature in rows[table]:
-                    counts[table] += np.bincount(feature * CLASSES + outcome, minlength=counts.shape[1]).astype(np.uint32)
+                    np.add.at(counts[table], feature * CLASSES + outcome, np.uint32(1))
     parts = counts.reshape(-1, _PART)
     for part in np.flatnonzero(parts.any(axis=1)).tolist():
         yield pd.DataFrame({"part": [part], "counts": [zlib.compress(parts[part].tobytes(), 1)]})
