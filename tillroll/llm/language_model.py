@@ -20,11 +20,12 @@ the word before that (a skip), and the two together.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Buffer, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,7 +130,7 @@ class Chunk(NamedTuple):
     words: np.ndarray
 
     @classmethod
-    def read(cls, learn: bytes, lengths: bytes, tokens: bytes, words: bytes) -> Chunk:
+    def read(cls, learn: Buffer, lengths: Buffer, tokens: Buffer, words: Buffer) -> Chunk:
         sizes = np.frombuffer(lengths, np.int64)
         numbers = np.ascontiguousarray(np.frombuffer(tokens, np.uint8).reshape(4, -1).T).view("<u4").ravel()
         return cls(np.frombuffer(learn, bool), np.cumsum(sizes) - sizes, sizes, numbers, np.frombuffer(words, np.uint64))
@@ -139,40 +140,46 @@ class Chunk(NamedTuple):
         sums = np.add.reduceat(mixed(self.words)[self.tokens], self.starts)
         return self.learn & (mixed(sums) % np.uint64(TUNING_SHARE) == 0)
 
-    def features(self, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the tokens of some documents: their cells, and the weight rows of both softmaxes."""
-        chosen = np.repeat(documents, self.lengths)
+    def features(self, documents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For the tokens of some documents, in batches: their places, their cells, and the weight rows of both softmaxes."""
         words = self.words[self.tokens]
-        before = np.concatenate((words[:1], words[:-1]))
-        before[self.starts] = 0
-        skipped = np.concatenate((words[:1], before[:-1]))
-        skipped[self.starts] = 0
-        words, before, skipped = words[chosen], before[chosen], skipped[chosen]
-        hashes = np.stack([mixed(before + np.uint64(2)), mixed(skipped + np.uint64(3)), mixed(mixed(before) + skipped)])
-        cells = _cells(words)
-        in_class = (hashes & np.uint64(2 ** (BUCKET_BITS - _CLASS_BITS) - 1)).astype(np.int64)
-        return (
-            cells, (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64),
-            (cells >> _CLASS_BITS) << (BUCKET_BITS - _CLASS_BITS) | in_class,
-        )
+        first = np.zeros(len(words), dtype=bool)
+        first[self.starts] = True
+        chosen = np.flatnonzero(np.repeat(documents, self.lengths))
+        for start in range(0, len(chosen), _BATCH):
+            at = chosen[start : start + _BATCH]
+            before = np.where(first[at], 0, words[at - 1])
+            skipped = np.where(first[at] | first[at - 1], 0, words[at - 2])
+            hashes = np.stack([mixed(before + np.uint64(2)), mixed(skipped + np.uint64(3)), mixed(mixed(before) + skipped)])
+            cells = _cells(words[at])
+            in_class = (hashes & np.uint64(2 ** (BUCKET_BITS - _CLASS_BITS) - 1)).astype(np.int64)
+            yield at, cells, [
+                (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64),
+                (cells >> _CLASS_BITS) << (BUCKET_BITS - _CLASS_BITS) | in_class,
+            ]
+
+
+def _read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
+    """Chunks one by one, without a copy of the batch that brings them."""
+    for batch in batches:
+        for row in zip(*[batch.column(name) for name in _TOKEN_COLUMNS]):
+            yield Chunk.read(*[value.as_buffer() for value in row])
 
 
 _TOKEN_COLUMNS = ["learn", "lengths", "tokens", "words"]
 
 
-def _count_features(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each class and slot followed each feature, in compressed parts."""
     counts = np.zeros((2, CLASSES << BUCKET_BITS), dtype=np.uint32)
-    for frame in frames:
-        for row in zip(*[frame[name] for name in _TOKEN_COLUMNS]):
-            chunk = Chunk.read(*row)
-            cells, *rows = chunk.features(chunk.learn & ~chunk.tuning())
+    for chunk in _read_chunks(batches):
+        for _, cells, rows in chunk.features(chunk.learn & ~chunk.tuning()):
             for table, outcome in enumerate((cells >> _CLASS_BITS, cells % CLASSES)):
                 for feature in rows[table]:
                     np.add.at(counts[table], feature * CLASSES + outcome, np.uint32(1))
     parts = counts.reshape(-1, _PART)
     for part in np.flatnonzero(parts.any(axis=1)).tolist():
-        yield pd.DataFrame({"part": [part], "counts": [zlib.compress(parts[part].tobytes(), 1)]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [zlib.compress(parts[part], 1)]})
 
 
 def _first_step(chances: np.ndarray):
@@ -216,34 +223,31 @@ class Model(NamedTuple):
     weights: Broadcast
     factors: np.ndarray
 
-    def predict(self, cells: np.ndarray, rows: list[np.ndarray]) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """In batches, for both softmaxes: outcomes, log probabilities of all outcomes, and the weights used."""
-        for start in range(0, len(cells), _BATCH):
-            batch = slice(start, start + _BATCH)
-            classes = cells[batch] >> _CLASS_BITS
-            for table, (outcome, bias) in enumerate(((classes, self.bias[:1]), (cells[batch] % CLASSES, self.bias[1 + classes]))):
-                used = self.weights.value[table][rows[table][:, batch]].astype(np.float32)
-                scores = bias + np.tensordot(self.factors[table], used, axes=1)
-                scores -= scores.max(axis=1, keepdims=True)
-                yield table, batch, outcome, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), used
+    def predict(
+        self, cells: np.ndarray, rows: list[np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For both softmaxes: the outcomes, the log probabilities of all outcomes, and the weights used."""
+        classes = cells >> _CLASS_BITS
+        for table, (outcome, bias) in enumerate(((classes, self.bias[:1]), (cells % CLASSES, self.bias[1 + classes]))):
+            used = self.weights.value[table][rows[table]].astype(np.float32)
+            scores = bias + np.tensordot(self.factors[table], used, axes=1)
+            scores -= scores.max(axis=1, keepdims=True)
+            yield table, outcome, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), used
 
 
 def _slopes(model: Model):
     """Gradient and curvature of the log probability by the factors, over the tuning documents."""
 
-    def slopes(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def slopes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 + FEATURES, FEATURES))
-        for frame in frames:
-            for row in zip(*[frame[name] for name in _TOKEN_COLUMNS]):
-                chunk = Chunk.read(*row)
-                cells, *rows = chunk.features(chunk.tuning())
-                for table, _, outcome, logs, used in model.predict(cells, rows):
-                    chances = np.exp(logs)
-                    mean = np.einsum("tk,ftk->ft", chances, used)
+        for chunk in _read_chunks(batches):
+            for _, cells, rows in chunk.features(chunk.tuning()):
+                for table, outcome, logs, used in model.predict(cells, rows):
+                    weighted = np.exp(logs) * used
+                    mean = weighted.sum(axis=2)
                     total[table, 0] += (used[:, np.arange(len(outcome)), outcome] - mean).sum(axis=1)
-                    weighted = (used * chances).reshape(FEATURES, -1)
-                    total[table, 1:] += weighted @ used.reshape(FEATURES, -1).T - mean @ mean.T
-        yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
+                    total[table, 1:] += weighted.reshape(FEATURES, -1) @ used.reshape(FEATURES, -1).T - mean @ mean.T
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(range(total.size), pa.int32()), "value": total.ravel()})
 
     return slopes
 
@@ -257,7 +261,7 @@ def _train(chunks: DataFrame, cells: np.ndarray) -> Model:
     tokens = chunks.select(*_TOKEN_COLUMNS)
     for row in (
         # A task sends its whole table of counts, so there are no more tasks than cores.
-        tokens.coalesce(context.defaultParallelism).mapInPandas(_count_features, "part int, counts binary")
+        tokens.coalesce(context.defaultParallelism).mapInArrow(_count_features, "part int, counts binary")
         .repartition("part").sortWithinPartitions("part")
         .mapInPandas(_first_step(chances), "part int, weights binary").toLocalIterator()
     ):
@@ -268,7 +272,7 @@ def _train(chunks: DataFrame, cells: np.ndarray) -> Model:
     )
     for _ in range(ROUNDS):
         sums = np.zeros((2, 1 + FEATURES, FEATURES))
-        for row in tokens.mapInPandas(_slopes(model), "cell int, value double").groupBy("cell").agg(
+        for row in tokens.mapInArrow(_slopes(model), "cell int, value double").groupBy("cell").agg(
             F.sum("value").alias("value")
         ).collect():
             sums.ravel()[row["cell"]] = row["value"]
@@ -289,9 +293,9 @@ def _score(model: Model, learned: int, known: int, cells: np.ndarray):
         base = np.log10((totals + UNSEEN) / (learned + UNSEEN * (known + 1)))
         share = np.where(seen, np.log10(np.maximum(totals, 1) / np.maximum(cells[_cells(chunk.words)], 1)), np.log10(unseen))
         in_context = np.full(len(chunk.tokens), np.log10(max(1 - unseen, unseen)))
-        token_cells, *rows = chunk.features(np.ones(len(chunk.lengths), dtype=bool))
-        for _, batch, outcome, logs, _ in model.predict(token_cells, rows):
-            in_context[batch] += logs[np.arange(len(outcome)), outcome] / np.log(10)
+        for at, in_cells, rows in chunk.features(np.ones(len(chunk.lengths), dtype=bool)):
+            for _, outcome, logs, _ in model.predict(in_cells, rows):
+                in_context[at] += logs[np.arange(len(outcome)), outcome] / np.log(10)
         by_document = lambda values: np.add.reduceat(values, chunk.starts)
         return pd.DataFrame({
             "doc_id": pd.arrays.IntegerArray(np.frombuffer(row["ids"], np.int64).copy(), ~np.frombuffer(row["has_id"], bool)),
