@@ -47,9 +47,9 @@ TUNING_SHARE = 8
 # A word that was never learned has the share of this many occurrences.
 UNSEEN = 0.1
 
-CHUNK_TOKENS = 2**20
+CHUNK_TOKENS = 2**19
 _RANGE_WORDS = 2**21
-_BATCH = 2**15
+_BATCH = 2**13
 _PART = 2**16
 _END = np.uint64(1)
 _CHUNK_SCHEMA = (
