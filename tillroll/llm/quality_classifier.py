@@ -15,8 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from tillroll.llm.frames import corpus_table
+from tillroll.llm.frames import corpus_table, stored
 from tillroll.llm.words import word_hashes
 
 # Weight of the pooled variances in each class covariance, and a floor for them.
@@ -75,8 +76,21 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(densities[1] - densities[0] + self.log_odds, -500, 500)))
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def text_statistics(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """A column function: the transformed statistics of a text."""
+    for texts in batches:
+        yield pd.Series([statistics(text) for text in texts])
+
+
 def fit_quality(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
-    """Fit both classes on all rows of ``labelled(text, quality)``; quality is 0 or 1.
+    """Fit both classes on all rows of ``labelled(text, quality)``; quality is 0 or 1."""
+    measured = labelled.select(text_statistics("text").alias("statistics"), "quality")
+    return fit_statistics(measured, shrinkage)
+
+
+def fit_statistics(measured: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
+    """Fit both classes on all rows of ``measured(statistics, quality)``.
 
     Counts, sums and products are added up in parallel, so only their totals reach
     the driver.  Without examples of both classes every score is the share of good
@@ -85,15 +99,15 @@ def fit_quality(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityMod
 
     def moments(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for quality, texts in frame.groupby("quality")["text"]:
-                rows = np.array([[1.0, *statistics(t)] for t in texts])
+            for quality, measures in frame.groupby("quality")["statistics"]:
+                rows = np.array([[1.0, *values] for values in measures])
                 sums = (rows.T @ rows).ravel()
                 yield pd.DataFrame({"quality": int(quality), "cell": np.arange(len(sums)), "value": sums})
 
     width = N_STATISTICS + 1
     totals = np.zeros((2, width * width))
     for row in (
-        labelled.select("text", "quality").where("quality in (0, 1)")
+        measured.select("statistics", "quality").where("quality in (0, 1)")
         .mapInPandas(moments, "quality int, cell int, value double")
         .groupBy("quality", "cell").agg(F.sum("value").alias("value")).collect()
     ):
@@ -113,30 +127,38 @@ def fit_quality(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityMod
 
 
 def quality_score(model: QualityModel) -> Callable[[Column], Column]:
-    """A column function: the score of a text, from 0 to 1."""
+    """A column function: the score of a text's statistics, from 0 to 1."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(model.scores(np.array([statistics(t) for t in texts]).reshape(-1, N_STATISTICS)))
+        for measures in batches:
+            yield pd.Series(model.scores(np.array([*measures]).reshape(-1, N_STATISTICS)))
 
     return score
 
 
+def _scored(measured: DataFrame, model: QualityModel) -> DataFrame:
+    scored = measured.select("doc_id", quality_score(model)(F.col("statistics")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score, predicted`` for each row of ``documents(doc_id, text)``.
 
     Null texts are scored as empty ones; other columns are ignored, repeated rows
     get equal scores, and an empty table gives an empty result.
     """
-    scored = documents.select("doc_id", quality_score(model)(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+    return _scored(documents.select("doc_id", text_statistics("text").alias("statistics")), model)
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of the whole corpus, learned from four fifths of the labels."""
+    """Quality of the whole corpus, learned from four fifths of the labels.
+
+    Each text is read once; labels meet its statistics, not the text.
+    """
     documents = corpus_table(spark, data_dir, "documents")
+    measured = stored(documents.select("doc_id", text_statistics("text").alias("statistics")))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = corpus_table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
-    model = fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return score_documents(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    model = fit_statistics(measured.join(labels, "doc_id"))
+    return _scored(measured, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
