@@ -8,8 +8,10 @@ window is found with probability 0.9999.  What was retrieved is confirmed by the
 exact share of the template's shingles in the window, and by the words that tell
 it from its relatives.
 
-A text without any word that every shingle of some template needs cannot match,
-and is not read further.  Everything is built-in column functions.
+Most texts are not read that closely.  For each template there are a few long words
+of which every match has one, and a text without any of them is left alone.  Windows
+without any shingle of a template are passed over too.  Both only skip what cannot
+match.  Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +81,24 @@ for _name, _kind, _version in (
         f"{{the GNU {_kind} Public License}} as published by the Free Software Foundation, "
         f"either {{version {_version} of the License}}"
     )
+# Tags that name a licence in source files, and the titles of the full texts.
+TEMPLATES["SPDX"] = "\n".join(
+    f"SPDX-License-Identifier: {tag}"
+    for tag in (
+        "MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "EPL-2.0", "MPL-2.0",
+        "Unlicense", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
+    )
+)
+TEMPLATES["Licence-title"] = (
+    "Apache License Version 2.0, January 2004\n"
+    "GNU General Public License Version 2, June 1991\n"
+    "GNU General Public License Version 3, 29 June 2007\n"
+    "GNU Lesser General Public License Version 3, 29 June 2007\n"
+    "GNU Affero General Public License Version 3, 19 November 2007\n"
+    "Mozilla Public License Version 2.0\n"
+    "The MIT License (MIT)\n"
+    "MIT License Copyright (c)"
+)
 for _name, _kind in (
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
@@ -91,7 +113,7 @@ for _name, _kind in (
 
 
 def _words(text: Column) -> Column:
-    spaced = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    spaced = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     return F.split(F.trim(spaced), " ")
 
 
@@ -99,62 +121,90 @@ def _template_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
+def _runs(text: str, size: int) -> list[tuple[str, ...]]:
+    words = _template_words(text)
+    return [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+
+
 class Wording(NamedTuple):
-    """One wording of a notice: its distinct shingles, and those that a text must have."""
+    """One wording of a notice as hashes: its distinct shingles, those a text must have, and its minima."""
 
     name: str
-    shingles: list[str]
-    required: list[str]
+    shingles: list[int]
+    required: list[int]
+    minima: list[int]
 
 
-def _runs(text: str, size: int) -> list[list[str]]:
-    words = _template_words(text)
-    return [words[i : i + size] for i in range(len(words) - size + 1)]
+def telling_words(shingles: list[tuple[str, ...]], contained_percent: int) -> set[str]:
+    """Long words of which every text that holds ``contained_percent`` of the shingles has one."""
+    chosen: set[str] = set()
+    words = sorted({word for shingle in shingles for word in shingle}, key=lambda word: (-len(word), word))
+    for word in words:
+        chosen.add(word)
+        if 100 * sum(chosen.isdisjoint(shingle) for shingle in shingles) < contained_percent * len(shingles):
+            break
+    return chosen
 
 
 def _shingles(words: Column, size: int) -> Column:
-    """All runs of ``size`` words, joined by spaces."""
+    """Hashes of all runs of ``size`` words."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(starts, lambda w, i: F.concat_ws(" ", w, *[F.get(words, i + n) for n in range(1, size)]))
+    return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(words, i + n) for n in range(1, size)]))
 
 
-def needed_words(shingles: list[list[str]]) -> set[str]:
-    """The longest word of every shingle: rare words, of which a text that has a shingle has one."""
-    return {max(shingle, key=lambda word: (len(word), word)) for shingle in shingles}
+def _minima(shingles: Column) -> Column:
+    """The smallest hash under each hash function; these differ by a mask, so each shingle is hashed once."""
+    masks = F.array(*[F.xxhash64(F.lit(seed)) for seed in range(HASHES)])
+    return F.transform(masks, lambda mask: F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(mask))))
 
 
-def _minima(shingles: Column) -> Column:
-    """The smallest hash of the shingles under each hash function."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(HASHES)),
-        lambda seed: F.array_min(F.transform(shingles, lambda s: F.xxhash64(seed, s))),
-    )
+def _classes(
+    spark: SparkSession, templates: Mapping[str, str]
+) -> tuple[dict[tuple[int, int], list[Wording]], list[list[tuple[str, ...]]]]:
+    """The wordings by shingle size and window width, and the word runs of each."""
+    rows, keys, runs_of = [], [], []
+    for name, notice in templates.items():
+        for wording in notice.split("\n"):
+            size = min(SHINGLE_WORDS, len(_template_words(wording)))
+            runs = _runs(wording, size)
+            required = [run for part in re.findall(r"\{(.*?)\}", wording) for run in _runs(part, size)]
+            rows.append((name, wording.replace("{", "").replace("}", ""), size, [" ".join(run) for run in required]))
+            # Two shingles fill a quarter of the windows for four.
+            keys.append((size, max(4, 1 << (len(runs) - 1).bit_length())))
+            runs_of.append(required or runs)
+    hashed = lambda size: F.array_distinct(_shingles(_words(F.lower("wording")), size))
+    own = F.transform("required", lambda run: F.get(_shingles(F.split(run, " "), SHINGLE_WORDS), 0))
+    by_size = F.coalesce(*[F.when(F.col("size") == size, hashed(size)) for size in sorted({size for size, _ in keys})])
+    table = spark.createDataFrame(rows, "name string, wording string, size int, required array<string>").coalesce(1)
+    classes: dict[tuple[int, int], list[Wording]] = defaultdict(list)
+    found = table.select("name", by_size.alias("shingles"), own.alias("required")).select("*", _minima(F.col("shingles")))
+    for key, row in zip(keys, found.collect()):  # one row for each wording
+        classes[key].append(Wording(*row))
+    return classes, runs_of
 
 
-def _matches(
-    spark: SparkSession, shingles: Column, width: int, members: Sequence[Wording], contained_percent: int
-) -> Column:
+def _matches(shingles: Column, width: int, members: Sequence[Wording], contained_percent: int) -> Column:
     """Names of the templates that some window of ``2 * width`` shingles holds, and nulls for the others."""
-    table = spark.createDataFrame([(member.shingles,) for member in members], "shingles array<string>").coalesce(1)
-    minima = sorted({h for row in table.select(_minima(F.col("shingles"))).collect() for h in row[0]})
+    known = sorted({s for member in members for s in member.shingles})
+    literals = lambda values: F.array(*[F.lit(value) for value in values])
 
     def name_if_held(windows: Column, member: Wording) -> Column:
-        shared = lambda window, own: F.size(F.array_intersect(window, F.array(*[F.lit(s) for s in own])))
-
         def held(window: Column) -> Column:
-            enough = 100 * shared(window, member.shingles) >= contained_percent * len(member.shingles)
-            return enough & (shared(window, member.required) == len(member.required)) if member.required else enough
+            shared = lambda part: F.size(F.array_intersect(window["shingles"], literals(part)))
+            retrieved = F.arrays_overlap(window["minima"], literals(member.minima))
+            enough = 100 * shared(member.shingles) >= contained_percent * len(member.shingles)
+            return retrieved & enough & (shared(member.required) == len(member.required) if member.required else F.lit(True))
 
         return F.when(F.exists(windows, held), F.lit(member.name))
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(shingles), F.lit(1)), F.lit(width))
     windows = F.filter(
         F.transform(starts, lambda start: F.slice(shingles, start, 2 * width)),
-        lambda window: F.exists(_minima(window), lambda least: least.isin(minima)),
-    )
-    return worked_out_once(
-        windows, lambda held: F.array(*[name_if_held(held, member) for member in members])
+        lambda window: F.exists(window, lambda s: s.isin(known)),
     )
+    signed = F.transform(windows, lambda window: F.struct(window.alias("shingles"), _minima(window).alias("minima")))
+    names = worked_out_once(signed, lambda held: F.array(*[name_if_held(held, member) for member in members]))
+    return F.when(F.exists(shingles, lambda s: s.isin(known)), names).otherwise(F.array().cast("array<string>"))
 
 
 def find_licenses(
@@ -165,33 +215,26 @@ def find_licenses(
     ``licenses`` has the names of the templates of which some window holds at least
     ``contained_percent`` of the shingles, in order.  Each line of a template is a
     wording of its own, and runs of five or more words in braces must be there as they
-    are.  A wording of fewer than five words counts as one shingle.  Null and empty texts have none; other columns are
-    ignored, repeated rows are judged alike, and an empty table gives an empty result.
+    are.  A wording of fewer than five words counts as one shingle.  Null and empty
+    texts have none; other columns are ignored, repeated rows are judged alike, and an
+    empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    classes: dict[tuple[int, int], list[Wording]] = defaultdict(list)
-    needed: set[str] = set()
-    for name, notice in templates.items():
-        for wording in notice.split("\n"):
-            size = min(SHINGLE_WORDS, len(_template_words(wording)))
-            runs = _runs(wording, size)
-            required = [run for part in re.findall(r"\{(.*?)\}", wording) for run in _runs(part, size)]
-            needed |= needed_words(required[:1] or runs)
-            # Two shingles fill a quarter of the windows for four.
-            width = 1 if len(runs) == 1 else max(4, 1 << (len(runs) - 1).bit_length())
-            distinct = [sorted({" ".join(run) for run in part}) for part in (runs, required)]
-            classes[size, width].append(Wording(name, *distinct))
-
-    text = F.coalesce(F.col("text"), F.lit(""))
-    possible = F.lower(text).rlike(r"(?<![\p{L}\p{N}])(" + "|".join(sorted(needed)) + r")(?![\p{L}\p{N}])")
+    classes, runs_of = _classes(documents.sparkSession, templates)
+    telling = set().union(*[telling_words(runs, contained_percent) for runs in runs_of])
+    # A word that contains another one needs no search of its own.
+    telling = sorted(word for word in telling if not any(other in word for other in telling - {word}))
+    text = F.lower("text")
+    possible = reduce(or_, [text.contains(word) for word in telling])
     read = documents.select("doc_id", F.when(possible, _words(text)).alias("words"))
+    sizes = sorted({size for size, _ in classes})
 
     def names(words: Column) -> Column:
         return F.concat(*[
-            worked_out_once(
-                _shingles(words, size), lambda shingles: _matches(spark, shingles, width, members, contained_percent)
-            )
-            for (size, width), members in classes.items()
+            worked_out_once(_shingles(words, size), lambda shingles: F.concat(*[
+                _matches(shingles, width, members, contained_percent)
+                for (own, width), members in classes.items() if own == size
+            ]))
+            for size in sizes
         ])
 
     found = F.when(
