@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_copies, drop_near_copies, keep_identified, mix
+from corpus_pipeline import drop_copies, drop_near_copies, keep_identified, mix, run
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 LONG = " ".join(f"word{i}" for i in range(100))
@@ -50,3 +50,16 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "plain words"), (2, "12 !!"), (3, None), (None, "été"), (4, "слово")]
     found = left(keep_identified(spark, documents(spark, rows), ""))
     assert found == Counter([(1, "plain words"), (None, "été"), (4, "слово")])
+
+
+def test_all_stages_on_odd_rows(spark, tmp_path):
+    """Repeated, missing and empty texts, and columns named like those that the stages use inside."""
+    rows = [(i, f"{LONG} unlike{i} " * (i % 3 + 1), "en" if i % 2 else None, f"s{i % 4}") for i in range(30)]
+    rows += [(3, "short text", "en", "s1"), (3, "short text", "en", "s1"), (None, None, None, None), (40, "", "de", "s2")]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS _row", "2 AS _copy", "3 AS _found", "4 AS `_Group`")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    table.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    sequences = run(spark, str(tmp_path)).collect()
+    assert all(len(s.token_ids) == 4 * sum(s.lengths) <= 4096 for s in sequences)
+    assert {i for s in sequences for i in s.doc_ids} >= {3}
+    assert run(spark, f"{tmp_path}/none").count() == 0

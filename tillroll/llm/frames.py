@@ -31,6 +31,14 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``frame`` has."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def numbered(frame: DataFrame, column: str) -> DataFrame:
     """The rows, each with a number of its own in ``column``.
 
@@ -39,6 +47,29 @@ def numbered(frame: DataFrame, column: str) -> DataFrame:
     return stored(frame.withColumn(column, F.monotonically_increasing_id()))
 
 
+def one_of_each(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """One document of each group that ``judge`` names in its column ``group``.
+
+    Every row is judged under a number of its own, so repeated and missing ids do
+    no harm.  The row with the smallest id stays, and one without id only where no
+    other of its group has one.
+    """
+    name = free_name(documents, "_row")
+    rows = numbered(documents, name)
+    judged = judge(rows.select(F.col(name).alias("doc_id"), "text"))
+    others = checkpointed(
+        judged.where("not kept").select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    )
+    # A group goes by the number of its first row.
+    firsts = others.select(F.col("_group").alias("_row"), "_group").distinct()
+    members = others.unionByName(firsts).join(rows.select(F.col(name).alias("_row"), "doc_id"), "_row")
+    staying = members.groupBy("_group").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("best")
+    ).select("best._row")
+    dropped = members.select(F.col("_row").alias(name)).join(staying.toDF(name), name, "left_anti")
+    return rows.join(dropped, name, "left_anti").select(documents.columns)
+
+
 def worked_out_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where the value is computed a single time however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))

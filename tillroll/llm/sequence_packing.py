@@ -4,14 +4,18 @@ How the pieces fit together depends only on how many there are of each length, a
 there are no more lengths than tokens in a sequence.  So the plan is made on that
 small table of counts: pieces longer than a third of a sequence are matched, at
 most two to a sequence, and shorter ones go to the smallest gap that holds them.
-Each step of the plan fills a whole run of sequences alike.  The pieces of one
-length are then numbered in parallel and look up their places by number.
+Each step of the plan fills a whole run of sequences alike.
+
+Each task numbers its pieces of every length while it cuts them.  How many of that
+length the tasks before it have completes the number, and the plan turns it into a
+place.  So the tokens are never shuffled to be placed.
 """
 
 from __future__ import annotations
 
+import base64
 import os
-from array import array
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -19,17 +23,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import tiktoken
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import corpus_table, running_sums, stored
+from tillroll.llm.frames import checkpointed, corpus_table, stored
 
 SEQUENCE_TOKENS = 1024
 # Id that ends a document.
 END_ID = 2
-TOKENIZER_FILE = "byte_bpe_50k.json"
-# Token ids are remembered for this many different words in each worker.
-REMEMBERED_WORDS = 1_000_000
+# Byte-level vocabulary: a token in base64 and its rank on each line.
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# How that vocabulary splits a text before its bytes are merged.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Counts by length and task are sent to every worker up to this many rows, 24 MB; more are joined by shuffling.
+MOST_SENT_COUNTS = 10**6
+_PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "token_ids"]
 
 
 class Slots(NamedTuple):
@@ -89,67 +100,34 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[Slots]:
     return plan
 
 
-class WordTokenizer:
-    """Token ids of texts, remembering those of single words.
-
-    The vocabulary's pattern never joins characters across a single space, which
-    belongs to the word after it.  So a text is cut there and each word is encoded
-    once; texts with longer white space around a space are encoded whole.
-    """
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """For each text its ids, as little-endian 32-bit numbers."""
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for text in texts:
-            first, *words = text.split(" ")
-            new = [word for word in set(words) if word not in known]
-            if new:
-                known.update(zip(new, self._encode([" " + word for word in new])))
-                known.update((word, None) for word in new if not word or word.isspace())
-            found = [known[word] for word in words]
-            if None in found or (words and first.isspace()):
-                yield self._encode([text])[0]
-            else:
-                yield b"".join(self._encode([first]) + found)
-
-
 @lru_cache(maxsize=1)
-def _worker_tokenizer(vocabulary: str) -> WordTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(vocabulary)
-
-
-def _pieces(vocabulary: str, capacity: int, end_id: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _worker_tokenizer(vocabulary)
-        for frame in frames:
+def text_encoder(vocabulary: str) -> tiktoken.Encoding:
+    """The tokenizer of a vocabulary; names of special tokens in a text are ordinary text."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _pieces(vocabulary: str, capacity: int, end_id: int, with_ids: bool):
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(vocabulary)
+        task = TaskContext.get().partitionId()
+        numbers = [0] * (capacity + 1)
+        for batch in batches:
             rows = []
-            texts = ["" if t is None else t for t in frame["text"]]
-            for doc_id, ids in zip(frame["doc_id"], tokenizer.ids(texts)):
-                ids += end
-                total = len(ids) // 4
-                start = 0
-                length = total if total <= capacity else total % capacity or capacity
-                piece = 0
-                while start < total:
-                    rows.append((doc_id, piece, start, length, ids[4 * start : 4 * (start + length)]))
-                    start, length, piece = start + length, capacity, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "token_ids"])
+            for owner, text in enumerate(batch.column("text")):
+                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                first = len(ids) % capacity or capacity
+                borders = [0, *range(first, len(ids) + 1, capacity)]
+                for piece, (start, end) in enumerate(zip(borders, borders[1:])):
+                    own = ids[start:end].tobytes()
+                    place = (task, numbers[end - start])
+                    rows.append((owner, piece, start, end - start, zlib.crc32(own), *place, own if with_ids else None))
+                    numbers[end - start] += 1
+            if rows:
+                owners, *columns = zip(*rows)
+                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+                arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owners)), *arrays], _PIECE_COLUMNS)
 
     return cut
 
@@ -170,46 +148,71 @@ def _places(plan: list[Slots]):
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    documents: DataFrame,
+    vocabulary: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+    with_ids: bool = True,
 ) -> DataFrame:
     """All rows of ``documents(doc_id, text)`` as token ids, placed in sequences of ``capacity`` tokens.
 
-    ``vocabulary`` is the content of a tokenizer's JSON file.  A document is its
-    token ids followed by ``end_id``; only one that is longer than a sequence is
-    cut, into full sequences after a first piece with what is left over.  Returns a
-    row for each piece: ``doc_id, piece, start, length, token_ids, sequence_id,
-    offset``, where ``start`` counts the document's tokens before the piece and
-    ``token_ids`` holds its ids as little-endian 32-bit numbers.  A sequence is the
-    ``token_ids`` of its pieces in the order of ``offset``.  Null texts are empty and consist of the end id; every repeated row is packed as a
+    ``vocabulary`` is the content of a file of token ranks.  A document is its token
+    ids followed by ``end_id``; only one that is longer than a sequence is cut, into
+    full sequences after a first piece with what is left over.  Returns a row for each
+    piece: ``doc_id, piece, start, length, ids_crc32, token_ids, sequence_id, offset``,
+    where ``start`` counts the document's tokens before the piece, ``token_ids`` holds
+    its ids as little-endian 32-bit numbers (null unless ``with_ids``), and
+    ``ids_crc32`` is their checksum.
+
+    Null texts are empty and consist of the end id; every repeated row is packed as a
     document of its own.  Other columns are ignored; an empty table gives no rows.
     """
     pieces = stored(
-        documents.select("doc_id", "text").mapInPandas(
-            _pieces(vocabulary, capacity, end_id),
-            "doc_id long, piece int, start long, length long, token_ids binary",
+        documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            _pieces(vocabulary, capacity, end_id, with_ids),
+            "doc_id long, piece int, start long, length long, ids_crc32 long, task int, number long, token_ids binary",
         )
     )
-    counts = np.zeros(capacity + 1, dtype=np.int64)
-    for row in pieces.groupBy("length").count().collect():  # one row for each length
-        counts[row["length"]] = row["count"]
-    owner = F.coalesce("doc_id", F.xxhash64("token_ids"))
-    keyed = pieces.withColumn("key", F.xxhash64(owner, "piece")).withColumn("one", F.lit(1))
-    place = _places(packing_plan(counts, capacity))
+    counts = checkpointed(pieces.groupBy("length", "task").count())
+    totals = np.zeros(capacity + 1, dtype=np.int64)
+    for row in counts.groupBy("length").agg(F.sum("count").alias("count")).collect():  # one row for each length
+        totals[row["length"]] = row["count"]
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    if counts.count() <= MOST_SENT_COUNTS:
+        firsts = F.broadcast(firsts)
+    result = ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"]
+    place = _places(packing_plan(totals, capacity))
     return (
-        running_sums(keyed, "length", "key", "one")
-        .select(*pieces.columns, place("length", "before").alias("place"))
-        .select(*pieces.columns, "place.*")
+        pieces.join(firsts, ["length", "task"])
+        .select(*result, place("length", F.col("first") + F.col("number")).alias("place"))
+        .select(*result, "place.*")
+    )
+
+
+def assembled_sequences(pieces: DataFrame) -> DataFrame:
+    """The packed sequences themselves, from the result of :func:`pack_documents`.
+
+    Returns ``sequence_id, doc_ids, lengths, token_ids``: the documents of its pieces in
+    order, how many tokens each piece has, and all ids as little-endian 32-bit numbers.
+    """
+    piece = F.struct("offset", "doc_id", "length", "token_ids")
+    return (
+        pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .select(
+            "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"),
+            F.unhex(F.array_join(F.transform("pieces.token_ids", F.hex), "")).alias("token_ids"),
+        )
     )
 
 
 def read_vocabulary(path: str | None = None) -> str:
-    """The tokenizer file's content; by default the byte-level one in ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+    """The content of a file of token ranks; by default the byte-level one in ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="ascii") as file:
         return file.read()
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole corpus packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    return pack_documents(corpus_table(spark, data_dir, "documents"), read_vocabulary()).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    documents = corpus_table(spark, data_dir, "documents")
+    return pack_documents(documents, read_vocabulary(), with_ids=False).drop("token_ids")

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import checkpointed, corpus_table, numbered, running_sums
+from tillroll.llm.frames import checkpointed, corpus_table, free_name, numbered, running_sums
 from tillroll.llm.words import word_count
 
 # No source is repeated more often than this.
@@ -105,15 +105,12 @@ def mixed_documents(
     document at the cut of a source can be taken in part, so each source is off its
     target by half a document at most.
     """
-    rows = numbered(documents, "_row")
-    copies = mix_sources(rows, weights, most_epochs, ["_row"]).select(
-        "_row", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")
-    ).where("_copies > 0")
-    return (
-        rows.join(copies, "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(documents.columns)
-    )
+    row = free_name(documents, "_row")
+    rows = numbered(documents, row)
+    copies = mix_sources(rows, weights, most_epochs, [row]).select(
+        row, F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("copies")
+    ).where("copies > 0").select(row, F.explode(F.sequence(F.lit(1), "copies")).alias(free_name(rows, "_copy")))
+    return rows.join(copies, row).select(documents.columns)
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
