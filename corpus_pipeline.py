@@ -14,57 +14,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.exact_duplicates import exact_duplicates
-from tillroll.llm.frames import checkpointed, corpus_table, numbered
+from tillroll.llm.frames import corpus_table, free_name, one_of_each
 from tillroll.llm.language_id import UNDETERMINED, language_of, train_language_model
 from tillroll.llm.near_duplicates import near_duplicates
-from tillroll.llm.sequence_packing import pack_documents, read_vocabulary
+from tillroll.llm.sequence_packing import assembled_sequences, pack_documents, read_vocabulary
 from tillroll.llm.source_mixing import mixed_documents
 from tillroll.session import fresh_run_dir
 
 
-def _one_of_each(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
-    """One document of each group that ``judge`` names in its column ``group``.
-
-    Every row is judged under a number of its own, so repeated and missing ids do
-    no harm.  The row with the smallest id stays, and one without id only where no
-    other of its group has one.
-    """
-    rows = numbered(documents, "_row")
-    judged = judge(rows.select(F.col("_row").alias("doc_id"), "text"))
-    others = checkpointed(
-        judged.where("not kept").select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
-    )
-    # A group goes by the number of its first row.
-    firsts = others.select(F.col("_group").alias("_row"), "_group").distinct()
-    members = others.unionByName(firsts).join(rows.select("_row", "doc_id"), "_row")
-    staying = members.groupBy("_group").agg(
-        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("best")
-    ).select("best._row")
-    dropped = members.select("_row").join(staying, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
-
-
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go.
+    """Documents whose language can be told, with the language found where none was given.
 
-    Where no document names its language there is nothing to learn from, and all
-    documents with a letter stay.
+    Those without any letter go.  Where no document names its language there is
+    nothing to learn from, and all documents with a letter stay as they are.
     """
     model = train_language_model(documents)
     if not model.families:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = language_of(model)(F.col("text"))
-    return documents.where(found["lang_pred"] != UNDETERMINED)
+    name = free_name(documents, "_found")
+    found = documents.withColumn(name, language_of(model)(F.col("text"))["lang_pred"])
+    return (
+        found.where(F.col(name) != UNDETERMINED)
+        .withColumn("lang", F.coalesce("lang", name)).select(documents.columns)
+    )
 
 
 def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _one_of_each(documents, exact_duplicates, "keep_id")
+    return one_of_each(documents, exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    return _one_of_each(documents, near_duplicates, "component_id")
+    return one_of_each(documents, near_duplicates, "component_id")
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -73,8 +55,8 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 1024."""
-    return pack_documents(documents, read_vocabulary())
+    """All documents as training sequences of up to 1024 token ids."""
+    return assembled_sequences(pack_documents(documents, read_vocabulary()))
 
 
 STAGES = [
@@ -87,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir`` and return the packed pieces."""
+    """Apply all stages to the documents in ``data_dir`` and return the packed sequences."""
     folder = fresh_run_dir(spark, "corpus")
     result = corpus_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
