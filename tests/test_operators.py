@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import relational as rel
 from tillroll.operators import sequences as seq
+from tillroll.operators.ordered import totals_before
 
 
 def _rows(df):
@@ -157,19 +158,28 @@ def test_insert_at_matches_python(seq_table, arrays, index, allow_append):
     assert _as_arrays(seq.seq_insert_at(seq_table, index, 99, allow_append)) == want
 
 
-def test_array_forms(spark):
-    df = spark.createDataFrame([([3, 1, 2],), ([7],)], "a array<int>")
-    rows = df.select(
-        seq.array_total(F.col("a")).alias("t"),
-        seq.array_odd_total(F.col("a")).alias("o"),
-        seq.array_delete_at(F.col("a"), 1).alias("d"),
-        seq.array_insert_at(F.col("a"), 1, 9).alias("i"),
-        seq.array_insert_at(F.col("a"), 1, 9, allow_append=True).alias("ia"),
-    ).collect()
-    assert [tuple(r) for r in rows] == [
-        (6, 4, [3, 2], [3, 9, 1, 2], [3, 9, 1, 2]),
-        (7, 7, [7], [7], [7, 9]),
-    ]
+def test_sort_spreads_arrays_of_many_different_values(spark):
+    """Two million different values, negative ones included, are sorted in slices."""
+    size = 2_000_000
+    wide = spark.range(size).selectExpr("7L AS seq_id", "CAST(id AS int) AS pos", "CAST((id * 7919) % 2000000 - 1000 AS int) AS value")
+    found = seq.seq_sort(wide)
+    assert found.where("value <> pos - 1000").count() == 0 and found.count() == size
+    small = spark.createDataFrame([(1, p, v) for p, v in enumerate([5, -9000, 5, 9000, 0])], "seq_id long, pos int, value int")
+    assert sorted(tuple(r)[1:] for r in seq.seq_sort(small, run=2).collect()) == [*enumerate([-9000, 0, 5, 5, 9000])]
+
+
+def test_totals_before_agree_with_loops(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice("ab"), draw.randint(-30, 30), draw.randint(-5, 5)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, place long, v long")
+    for width in (7, 4096):
+        for keys in ([], ["k"]):
+            for total, plain, empty in ((F.sum, sum, 0), (F.max, max, None)):
+                got = totals_before(df, keys, "place", F.col("v"), "t", total, width).collect()
+                for r in got:
+                    earlier = [v for k, p, v in rows if p < r.place and (not keys or k == r.k)]
+                    assert r.t == (plain(earlier) if earlier else empty)
+                assert len(got) == len(rows)
 
 
 def test_generate_sequences_is_deterministic(spark):

@@ -162,9 +162,6 @@ def test_reports_read_the_stored_table(spark, data_root, tmp_path):
         assert sorted(map(str, rows)) == sorted(map(str, own.collect()))
 
 
-def test_lines_without_tokens_can_be_kept(spark):
+def test_lines_without_tokens_give_no_row(spark):
     lines = spark.createDataFrame([(1, "2, 3", None), (2, "null", "")], "order_id long, exclusions string, extras string")
-    tokens = lambda **how: {tuple(r) for r in line_tokens(lines, "order_id", **how).collect()}
-    named = {(1, "exclusions", "2"), (1, "exclusions", "3")}
-    assert tokens() == named
-    assert tokens(outer=True) == named | {(1, "extras", None), (2, "exclusions", None), (2, "extras", None)}
+    assert {tuple(r) for r in line_tokens(lines, "order_id").collect()} == {(1, "exclusions", "2"), (1, "exclusions", "3")}

@@ -1,13 +1,10 @@
-"""Operators on integer arrays, in table form and in array-column form.
+"""Operators on integer arrays, stored one element per row.
 
-Table form: a *sequence table* ``(seq_id, pos, value)`` holds one row per
+A *sequence table* ``(seq_id, pos, value)`` holds one row per
 element, with dense 0-based ``pos`` inside each ``seq_id``.  Every operator
 handles all arrays at once and never gathers an array into one row or one
 task: per-array results are aggregates (combined map-side), and operators
 that rewrite positions join each element with a one-row-per-array summary.
-
-Array form: Column helpers for data already held in an ``array<int>`` column,
-built on Spark's higher-order functions.
 """
 
 from __future__ import annotations
@@ -17,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordered import totals_before
+
 # The primes among the digits 0-9, the default member set of ``prime_total``.
 DIGIT_PRIMES = (2, 3, 5, 7)
 
@@ -138,13 +137,11 @@ def seq_sort(seqs: DataFrame, run: int = SORT_RUN) -> DataFrame:
     Equal values are interchangeable, so the output is fixed by the count of
     each value: value ``v`` fills the positions after all smaller values.  The
     positions are generated from the counts in runs of at most ``run``, and
-    runs are redistributed before they are expanded.
+    runs are redistributed before they are expanded.  Counts are added up by ranges of
+    ``run`` values, so an array with very many different ones takes many tasks too.
     """
     counts = seqs.groupBy("seq_id", "value").agg(F.count(F.lit(1)).alias("c"))
-    before = Window.partitionBy("seq_id").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    placed = counts.withColumn("start", F.coalesce(F.sum("c").over(before), F.lit(0)))
+    placed = totals_before(counts, ["seq_id"], "value", F.col("c"), "start", width=run)
     runs = placed.select(
         "seq_id",
         "value",
@@ -212,26 +209,3 @@ def generate_sequences(
         (F.col("id") % length).cast("int").alias("pos"),
         (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % modulus).cast("int").alias("value"),
     )
-
-
-# Array-column form -------------------------------------------------------------
-
-
-def array_total(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-
-
-def array_odd_total(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + F.when(_odd(x), x).otherwise(0))
-
-
-def array_delete_at(arr: Column, index: int) -> Column:
-    """``arr`` without its element at 0-based ``index``; unchanged when out of range."""
-    return F.filter(arr, lambda x, i: i != F.lit(index))
-
-
-def array_insert_at(arr: Column, index: int, value: int, allow_append: bool = False) -> Column:
-    """``arr`` with ``value`` at 0-based ``index``; unchanged when the index is refused."""
-    limit = F.size(arr) if allow_append else F.size(arr) - 1
-    ok = (F.lit(index) >= 0) & (F.lit(index) <= limit)
-    return F.when(ok, F.array_insert(arr, F.lit(index + 1), F.lit(value))).otherwise(arr)

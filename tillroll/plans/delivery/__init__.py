@@ -3,15 +3,27 @@
 The analyses live in ``orders`` (volume and mix), ``runners`` (times,
 distances, speed, success), ``ingredients`` (recipes, labels, ingredient lists
 and usage), ``pricing`` (revenue and profit), ``quality`` (unreadable values,
-re-sends, orphans) and ``ratings`` (the validated ratings table).  This module
-holds the jobs of ``(spark, data_dir)`` that scan the tables and run them.
+re-sends, orphans) ``ratings`` (the validated ratings table), ``current_ratings`` (one corrected rating per
+order), ``trips`` (load and shifts), ``waits`` (pickup quantiles) and ``ledger`` (the
+books).  This module holds the jobs of ``(spark, data_dir)`` that scan the tables and run them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.delivery import ingredients, orders, pricing, quality, ratings, runners
+from tillroll.plans.delivery import (
+    current_ratings,
+    ingredients,
+    ledger,
+    orders,
+    pricing,
+    quality,
+    ratings,
+    runners,
+    trips,
+    waits,
+)
 from tillroll.plans.delivery.common import typed_runner_orders
 from tillroll.session import fresh_run_dir
 from tillroll.sources.sinks import read_table_at, replace_table
@@ -237,3 +249,43 @@ def run_kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.kitchen_tickets(
         *_t(spark, data_dir, "customer_orders", "pizza_names", "pizza_recipes", "pizza_toppings")
     )
+
+
+def run_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.peak_load(*_t(spark, data_dir, "runner_orders"))
+
+
+def run_runner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.runner_shifts(*_t(spark, data_dir, "runner_orders"))
+
+
+def run_pickup_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{fresh_run_dir(spark, waits.WAITS_TABLE)}/{waits.WAITS_TABLE}"
+    waits.add_waits(*_t(spark, data_dir, "customer_orders", "runner_orders"), path)
+    return waits.pickup_quantiles(spark, path)
+
+
+def run_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{fresh_run_dir(spark, current_ratings.CURRENT_TABLE)}/{current_ratings.CURRENT_TABLE}"
+    current_ratings.merge_ratings(read_table(spark, data_dir, "runner_ratings"), path)
+    return current_ratings.current_ratings(spark, path)
+
+
+def run_change_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingredients.change_combinations(*_t(spark, data_dir, "customer_orders", "pizza_toppings"))
+
+
+def run_comment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.comment_words(*_t(spark, data_dir, "runner_ratings"))
+
+
+def store_daily_ledger(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Write the books as the table at ``table_path``, replacing those of an earlier run, and return them."""
+    tables = _t(spark, data_dir, "customer_orders", "runner_orders", "pizza_names")
+    replace_table(ledger.daily_ledger(*tables), table_path)
+    return read_table_at(spark, table_path)
+
+
+def run_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{fresh_run_dir(spark, ledger.LEDGER_TABLE)}/{ledger.LEDGER_TABLE}"
+    return store_daily_ledger(spark, data_dir, path)

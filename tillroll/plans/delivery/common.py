@@ -94,19 +94,16 @@ def topping_lookup(pizza_toppings: DataFrame) -> DataFrame:
     )
 
 
-def line_tokens(lines: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+def line_tokens(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per exclusion or extra token of every line.
 
     -> ``*keep, list_column, token``; ``list_column`` is ``'exclusions'`` or
-    ``'extras'``.  Repeated tokens and identical lines each give a row.  With
-    ``outer`` a line with an empty list keeps one row with a NULL token for it.
+    ``'extras'``.  Repeated tokens and identical lines each give a row.
     Each list is exploded in its own code-generated pass over the lines.
     """
-    explode = F.explode_outer if outer else F.explode
-
     def tokens_of(column: str) -> DataFrame:
         return lines.select(
-            *keep, F.lit(column).alias("list_column"), explode(split_tokens(column)).alias("token")
+            *keep, F.lit(column).alias("list_column"), F.explode(split_tokens(column)).alias("token")
         )
 
     return tokens_of("exclusions").unionByName(tokens_of("extras"))

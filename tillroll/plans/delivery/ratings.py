@@ -23,6 +23,7 @@ from tillroll.sources.tables import SCHEMAS
 
 RATINGS_TABLE = "ratings"
 REJECTED_TABLE = "ratings_rejected"
+WORD_PATTERN = r"\p{L}[\p{L}\p{M}]*"
 RATINGS_SCHEMA = SCHEMAS["runner_ratings"]
 RATING_COLUMNS = [f.name for f in RATINGS_SCHEMA.fields]
 
@@ -62,3 +63,27 @@ def load_ratings_report(spark: SparkSession, batch: DataFrame, table_path: str)
         append_batch(rejected.failing_rows, rejected_path)
         log.warning("ratings batch rejected; %d failing rows are in %s", rejected.failing_count, rejected_path)
     return read_ratings(spark, table_path)
+
+
+def comment_words(ratings: DataFrame) -> DataFrame:
+    """Which words in comments go with good or bad ratings.
+
+    -> ``word, ratings, avg_rating, avg_rating_without``: the ratings whose comment has
+    the word, their mean, and the mean of all others with a comment, NULL if there are
+    none.  A word starts with a letter of any script and goes on with letters and
+    combining marks; case does not matter.
+    """
+    counting = ratings.where(rating_rule() & F.isnotnull("comment"))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comment", F.lit(WORD_PATTERN), F.lit(0)), F.lower))
+    # A comment without words keeps its row, which counts among the others.
+    found = counting.select("rating", F.posexplode_outer(words).alias("place", "word")).groupBy("word").agg(
+        F.count("*").alias("ratings"), F.sum("rating").alias("total"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("comments"),
+        F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("rating"))).alias("all_total"),
+    )
+    comments, total = found.agg(F.sum("comments"), F.sum("all_total")).first()
+    others = F.nullif(F.lit(comments or 0) - F.col("ratings"), F.lit(0))
+    return found.where("word is not null").select(
+        "word", "ratings", (F.col("total") / F.col("ratings")).alias("avg_rating"),
+        ((F.lit(total or 0) - F.col("total")) / others).alias("avg_rating_without"),
+    )

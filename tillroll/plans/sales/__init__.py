@@ -23,6 +23,8 @@ from tillroll.functions import (
     rounded_ratio,
 )
 from tillroll.operators.relational import not_in, top_rows
+from tillroll.plans.sales.names import misspelt_names
+from tillroll.plans.sales.series import forecast, level_shifts
 from tillroll.session import FileSystem, fresh_run_dir
 from tillroll.sources.sinks import create_table_as, read_table_at
 from tillroll.sources.tables import read_table
@@ -356,3 +358,15 @@ def reports_from_store(spark: SparkSession, data_dir: str, table_path: str) -> D
 
 def run_reports_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports_from_store(spark, data_dir, f"{fresh_run_dir(spark, CLEAN_TABLE)}/{CLEAN_TABLE}")
+
+
+def run_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts(_clean(spark, data_dir))
+
+
+def run_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast(_clean(spark, data_dir))
+
+
+def run_misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return misspelt_names(read_table(spark, data_dir, "weekly_sales"))
