@@ -18,7 +18,6 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -100,7 +99,6 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[Slots]:
     return plan
 
 
-@lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> tiktoken.Encoding:
     """The tokenizer of a vocabulary; names of special tokens in a text are ordinary text."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
@@ -109,7 +107,7 @@ def text_encoder(vocabulary: str) -> tiktoken.Encoding:
 
 def _pieces(vocabulary: str, capacity: int, end_id: int, with_ids: bool):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary)
+        encoder = text_encoder(vocabulary)  # gone with the task, so other stages have its memory
         task = TaskContext.get().partitionId()
         numbers = [0] * (capacity + 1)
         for batch in batches:

@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 # Texts are hashed in blocks of about this many bytes, cut between words.
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
