@@ -32,7 +32,9 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     if not model.families:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     name = free_name(documents, "_found")
-    found = documents.withColumn(name, language_of(model)(F.col("text"))["lang_pred"])
+    # Marked so that the filter below does not work it out a second time.
+    judge = language_of(model).asNondeterministic()
+    found = documents.withColumn(name, judge(F.col("text"))["lang_pred"])
     return (
         found.where(F.col(name) != UNDETERMINED)
         .withColumn("lang", F.coalesce("lang", name)).select(documents.columns)
