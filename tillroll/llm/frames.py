@@ -13,6 +13,10 @@ from tillroll.session import fresh_run_dir, shared_dir
 from tillroll.sources.tables import table_path
 
 
+# Rows of a few numbers each, 50 MB at most.
+MOST_SENT_ROWS = 10**6
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the text corpus, with the columns that its files hold."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -31,6 +35,14 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def sent_if_small(frame: DataFrame) -> DataFrame:
+    """Stored narrow rows for a join: sent to every worker up to ``MOST_SENT_ROWS``, else joined by shuffling.
+
+    Texts on the other side of the join then stay where they are.
+    """
+    return F.broadcast(frame) if frame.count() <= MOST_SENT_ROWS else frame
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as no column of ``frame`` has."""
     taken = {column.lower() for column in frame.columns}
@@ -67,7 +79,7 @@ def one_of_each(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], g
         F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("best")
     ).select("best._row")
     dropped = members.select(F.col("_row").alias(name)).join(staying.toDF(name), name, "left_anti")
-    return rows.join(dropped, name, "left_anti").select(documents.columns)
+    return rows.join(sent_if_small(checkpointed(dropped)), name, "left_anti").select(documents.columns)
 
 
 def worked_out_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -10,12 +10,13 @@ leading zeros and the ten bits that follow: 16 bits instead of 64.
     everything that collides into *families* without writing out any pairs.
 3.  Inside a family the sketches estimate each similarity, corrected for
     registers that agree by chance, and what may reach the threshold is confirmed
-    on the full shingle sets.  A family larger than ``block_documents`` is dealt
+    on the full shingle sets.  An estimate discards a true link only when it is five
+    standard deviations too low, about one time in three million.  A family larger than ``block_documents`` is dealt
     into blocks, and every pair of blocks is a task of its own.
 4.  Confirmed links join into components.
 
 Two documents at exactly 0.8 share a band with probability 0.9998 and more
-similar ones more surely; nothing else is approximate.  The work in a family
+similar ones more surely.  The work in a family
 grows with the square of its number of *different* texts.
 """
 
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import checkpointed, connected_components, corpus_table, sorted_runs
+from tillroll.llm.frames import checkpointed, connected_components, corpus_table, sent_if_small, sorted_runs
 from tillroll.llm.words import mixed, shingle_sets
 
 BUCKET_BITS = 8
@@ -201,14 +202,16 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     sizes = members.groupBy("component").agg(
         F.ceil(F.count("*") / similarity.block_documents).cast("int").alias("blocks")
     )
-    placed = members.join(sizes, "component").select(
-        F.col("node").alias("doc_id"),
-        F.col("component").alias("family"),
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        "blocks",
+    placed = checkpointed(
+        members.join(sizes, "component").select(
+            F.col("node").alias("doc_id"),
+            F.col("component").alias("family"),
+            F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
+            "blocks",
+        )
     )
     compared = (
-        documents.join(placed, "doc_id")
+        documents.join(sent_if_small(placed), "doc_id")
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("against"))
         .select(
             "family", F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high"),

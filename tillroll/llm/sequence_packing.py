@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import checkpointed, corpus_table, stored
+from tillroll.llm.frames import checkpointed, corpus_table, sent_if_small, stored
 
 SEQUENCE_TOKENS = 1024
 # Id that ends a document.
@@ -37,8 +37,6 @@ END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # How that vocabulary splits a text before its bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Counts by length and task are sent to every worker up to this many rows, 24 MB; more are joined by shuffling.
-MOST_SENT_COUNTS = 10**6
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "number", "token_ids"]
 
 
@@ -176,13 +174,13 @@ def pack_documents(
     for row in counts.groupBy("length").agg(F.sum("count").alias("count")).collect():  # one row for each length
         totals[row["length"]] = row["count"]
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
-    if counts.count() <= MOST_SENT_COUNTS:
-        firsts = F.broadcast(firsts)
+    firsts = checkpointed(
+        counts.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    )
     result = ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"]
     place = _places(packing_plan(totals, capacity))
     return (
-        pieces.join(firsts, ["length", "task"])
+        pieces.join(sent_if_small(firsts), ["length", "task"])
         .select(*result, place("length", F.col("first") + F.col("number")).alias("place"))
         .select(*result, "place.*")
     )
