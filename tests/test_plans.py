@@ -13,9 +13,15 @@ from tillroll.plans import delivery
 
 # Jobs whose window runs over already aggregated rows (per year, per array and value), or
 # over array blocks of a fixed length.
-WINDOWED = {"demographic_share", "top_retail_segments", "sort", "pizza_pairs", "longest_run"}
+WINDOWED = {
+    "demographic_share", "top_retail_segments", "sort", "pizza_pairs", "longest_run", "peak_load", "runner_shifts",
+    "level_shifts",
+}
 # Jobs that write a table or read back what they wrote; their plan is a plain scan.
-WRITERS = {"loyalty_summary", "typed_runner_orders", "ratings_table_load", "clean_store", "purchase_history"}
+WRITERS = {
+    "loyalty_summary", "typed_runner_orders", "ratings_table_load", "clean_store", "purchase_history", "daily_ledger",
+    "current_ratings", "late_pickups",
+}
 
 
 def _plan(df) -> str:
