@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import checkpointed, corpus_table, free_name, numbered, running_sums
+from tillroll.llm.frames import checkpointed, corpus_table, free_name, numbered, running_sums, sent_if_small
 from tillroll.llm.words import word_count
 
 # No source is repeated more often than this.
@@ -107,10 +107,12 @@ def mixed_documents(
     """
     row = free_name(documents, "_row")
     rows = numbered(documents, row)
+    copy = free_name(rows, "_copy")
     copies = mix_sources(rows, weights, most_epochs, [row]).select(
         row, F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("copies")
-    ).where("copies > 0").select(row, F.explode(F.sequence(F.lit(1), "copies")).alias(free_name(rows, "_copy")))
-    return rows.join(copies, row).select(documents.columns)
+    ).where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias(copy))
+    mixed = rows.join(sent_if_small(checkpointed(copies)), row)
+    return mixed.withColumn(copy, F.explode(copy)).select(documents.columns)
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
