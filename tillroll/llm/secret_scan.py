@@ -10,12 +10,13 @@ built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import corpus_table
+from tillroll.llm.frames import corpus_table, worked_out_once
 
 
 class Form(NamedTuple):
@@ -35,8 +36,11 @@ FORMS = (
     Form("hex", r"[0-9a-f]{24,}"),
 )
 
-# Strings that are measured: long, with letters and digits.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+# Strings that are measured: long, with letters and digits, or with letters of both cases.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])|(?=[a-z+/_-]*[A-Z])(?=[A-Z+/_-]*[a-z]))"
+    r"[A-Za-z0-9+/_-]{20,}={0,2}"
+)
 WINDOW = 20
 # Least entropy in bits for each character class, tried in this order.
 CLASSES = (("[0-9A-Fa-f]+", 3.0), ("[0-9a-z]+|[0-9A-Z]+", 3.5), (".+", 3.8))
@@ -46,7 +50,46 @@ ALLOWED = (
     r"(?i).*(example|placeholder|dummy|changeme|x{6}|0{8}|12345678).*",
     r"[a-z]+([/_-][a-z]+|[/_-][0-9]+){2,}",
     r"[A-Za-z]+[0-9]{1,4}",
+    r"([A-Z]?[a-z]{2,}|[A-Z]{2,})([/_+-]?([A-Z]?[a-z]{2,}|[A-Z]{2,}))*",
 )
+# Lists are added up in slices of this length.
+SLICE = 256
+# Beyond the end of every text.
+_FAR = 2**31 - 1
+
+
+def _running(values: Column, start: int, join: Callable[[Column, Column], Column]) -> Column:
+    """For each value what ``join`` makes of ``start`` and all values up to it.
+
+    A list that grows is copied for every value, so only slices and the list of
+    their ends are grown, which keeps the work on a very long list in proportion.
+    """
+    none = F.array().cast("array<int>")
+
+    def grown(items: Column, first: Column) -> Column:
+        add = lambda done, item: F.concat(done, F.array(join(F.coalesce(F.get(done, F.size(done) - 1), first), item)))
+        return F.aggregate(items, none, add)
+
+    def in_slices(whole: Column) -> Column:
+        firsts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), F.lit(SLICE))).otherwise(none)
+        return F.transform(firsts, lambda at: grown(F.slice(whole, at, SLICE), F.lit(start)))
+
+    def chained(slices: Column) -> Column:
+        ends = grown(F.transform(slices, lambda part: F.get(part, F.size(part) - 1)), F.lit(start))
+        return worked_out_once(
+            ends,
+            lambda known: F.flatten(
+                F.transform(
+                    slices,
+                    lambda part, i: worked_out_once(
+                        F.when(i > 0, F.get(known, i - 1)).otherwise(F.lit(start)),
+                        lambda before: F.transform(part, lambda value: join(before, value)),
+                    ),
+                )
+            ),
+        )
+
+    return worked_out_once(worked_out_once(values, in_slices), chained)
 
 
 def _spans(text: Column, form: Form) -> Column:
@@ -60,20 +103,20 @@ def _spans(text: Column, form: Form) -> Column:
         F.regexp_extract_all(text, F.lit(parts), F.lit(1)).alias("gap"),
         F.regexp_extract_all(text, F.lit(parts), F.lit(2)).alias("found"),
     )
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["found"]))
+        return F.zip_with(
+            pairs, _running(lengths, 0, lambda a, b: a + b),
+            lambda pair, end: F.struct(
+                (end - F.length(pair["found"])).alias("start"), end.alias("end"), pair["found"].alias("found")
+            ),
+        )
 
-    found = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"]
-    )
-    found = F.filter(found, lambda s: s["found"] != "")
+    found = F.filter(worked_out_once(pairs, placed), lambda s: s["found"] != "")
     if form.value:
         found = F.filter(found, lambda s: F.length(F.regexp_extract(s["found"], form.value, 1)) >= form.least)
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
     return F.when(text.rlike(form.pattern), found).otherwise(none)
 
 
@@ -128,28 +171,33 @@ def find_secrets(documents: DataFrame) -> DataFrame:
             spans,
             lambda s: F.struct(
                 s["start"].alias("start"), F.lit(kinds.index(kind)).alias("rank"), s["end"].alias("end"),
-                F.lit(kind).alias("kind"),
+                F.lit(kind).alias("kind"), s["found"].alias("found"),
             ),
         )
 
-    found = documents.select(
-        "doc_id",
-        F.concat(*[labelled(_spans(text, form), form.kind) for form in FORMS]).alias("known"),
-        _spans(text, Form("entropy", CANDIDATE)).alias("candidates"),
-    )
-    fresh = F.filter(
-        "candidates",
-        lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-        & _looks_random(c["found"]),
-    )
-    every = F.sort_array(F.concat("known", labelled(fresh, "entropy")))
-    return found.select(
-        "doc_id",
-        F.transform(
-            every,
-            lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
-        ).alias("spans"),
+    def new_ones(spans: Column) -> Column:
+        """Sorted spans without the candidates that touch a known form or do not look random."""
+        known = lambda s, place, other: F.when(s["kind"] != "entropy", place).otherwise(F.lit(other))
+        reached = _running(F.transform(spans, lambda s: known(s, s["end"], 0)), 0, F.greatest)
+        following = F.reverse(
+            _running(F.transform(F.reverse(spans), lambda s: known(s, s["start"], _FAR)), _FAR, F.least)
+        )
+        around = F.arrays_zip(spans.alias("span"), reached.alias("reached"), following.alias("following"))
+        free = lambda s: (s["reached"] <= s["span"]["start"]) & (s["following"] >= s["span"]["end"])
+        return F.transform(
+            F.filter(
+                around,
+                lambda s: F.when(s["span"]["kind"] != "entropy", True)
+                .when(free(s), _looks_random(s["span"]["found"])).otherwise(False),
+            ),
+            lambda s: F.struct(*[s["span"][name].alias(name) for name in ("kind", "start", "end")]),
+        )
+
+    every = F.concat(
+        *[labelled(_spans(text, form), form.kind) for form in FORMS],
+        labelled(_spans(text, Form("entropy", CANDIDATE)), "entropy"),
     )
+    return documents.select("doc_id", worked_out_once(F.sort_array(every), new_ones).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
