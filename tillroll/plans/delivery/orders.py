@@ -71,12 +71,12 @@ def pizza_pairs(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
         lines.join(pizza_names, "pizza_id")
         .groupBy("order_id").agg(F.sort_array(F.collect_set(named)).alias("pizzas"))
         .groupBy("pizzas").agg(F.count("*").alias("orders"))
-        .withColumn("all_orders", F.sum("orders").over(Window.partitionBy()))
     )
     pairs = (
-        sets.select("orders", "all_orders", "pizzas", F.explode("pizzas").alias("a"))
-        .select("orders", "all_orders", "a", F.explode("pizzas").alias("b"))
-        .groupBy("a", "b", "all_orders").agg(F.sum("orders").alias("both"))
+        sets.select("orders", "pizzas", F.explode("pizzas").alias("a"))
+        .select("orders", "a", F.explode("pizzas").alias("b"))
+        .groupBy("a", "b").agg(F.sum("orders").alias("both"))
+        .join(F.broadcast(sets.agg(F.sum("orders").alias("all_orders"))))  # one row
     )
     alone = F.when(F.col("a") == F.col("b"), F.col("both"))
     counted = pairs.select(
