@@ -76,7 +76,7 @@ def pizza_pairs(lines: DataFrame, pizza_names: DataFrame) -> DataFrame:
         sets.select("orders", "pizzas", F.explode("pizzas").alias("a"))
         .select("orders", "a", F.explode("pizzas").alias("b"))
         .groupBy("a", "b").agg(F.sum("orders").alias("both"))
-        .join(F.broadcast(sets.agg(F.sum("orders").alias("all_orders"))))  # one row
+        .withColumn("all_orders", sets.agg(F.sum("orders")).scalar())
     )
     alone = F.when(F.col("a") == F.col("b"), F.col("both"))
     counted = pairs.select(
