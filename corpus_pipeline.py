@@ -21,6 +21,14 @@ from tillroll.llm.sequence_packing import assembled_sequences, pack_documents, r
 from tillroll.llm.source_mixing import mixed_documents
 from tillroll.session import fresh_run_dir
 
+# Texts go to Python workers in batches of about this size, so that long ones need no more memory.
+TEXT_BATCH = "2m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send ``TEXT_BATCH`` of rows to a Python worker at once, instead of 10,000 rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH)
+
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told, with the language found where none was given.
@@ -28,6 +36,7 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     Those without any letter go.  Where no document names its language there is
     nothing to learn from, and all documents with a letter stay as they are.
     """
+    limit_batches(spark)
     model = train_language_model(documents)
     if not model.families:
         return documents.where(F.col("text").rlike(r"\p{L}"))
@@ -48,6 +57,7 @@ def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
+    limit_batches(spark)
     return one_of_each(documents, near_duplicates, "component_id")
 
 
@@ -58,6 +68,7 @@ def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents as training sequences of up to 1024 token ids."""
+    limit_batches(spark)
     return assembled_sequences(pack_documents(documents, read_vocabulary()))
 
 
