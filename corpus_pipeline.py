@@ -25,9 +25,15 @@ from tillroll.session import fresh_run_dir
 TEXT_BATCH = "2m"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Make the session send ``TEXT_BATCH`` of rows to a Python worker at once, instead of 10,000 rows."""
+def spare_workers(spark: SparkSession) -> None:
+    """Set the session to need less of the executors' memory and disk.
+
+    It sends ``TEXT_BATCH`` of rows to a Python worker at once, instead of 10,000 rows,
+    and removes the shuffled rows of each written result instead of keeping them until
+    the driver collects garbage.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     Those without any letter go.  Where no document names its language there is
     nothing to learn from, and all documents with a letter stay as they are.
     """
-    limit_batches(spark)
+    spare_workers(spark)
     model = train_language_model(documents)
     if not model.families:
         return documents.where(F.col("text").rlike(r"\p{L}"))
@@ -52,23 +58,25 @@ def keep_identified(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def drop_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
+    spare_workers(spark)
     return one_of_each(documents, exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    limit_batches(spark)
+    spare_workers(spark)
     return one_of_each(documents, near_duplicates, "component_id")
 
 
 def mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents of every source as often as its target weight asks for."""
+    spare_workers(spark)
     return mixed_documents(documents)
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents as training sequences of up to 1024 token ids."""
-    limit_batches(spark)
+    spare_workers(spark)
     return assembled_sequences(pack_documents(documents, read_vocabulary()))
 
 

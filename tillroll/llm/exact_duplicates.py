@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import checkpointed, corpus_table, sent_if_small, sorted_runs
 from tillroll.llm.words import normalised_gaps
-from tillroll.session import fresh_run_dir
+from tillroll.session import FileSystem, fresh_run_dir
 
 # Bytes of text that a task compares at a time.
 PAGE_BYTES = 16 * 2**20
@@ -170,6 +170,7 @@ def exact_duplicates(documents: DataFrame, page_bytes: int = PAGE_BYTES) -> Data
             "open_text string, several boolean",
         ).withColumn("row", F.monotonically_increasing_id())
     )
+    FileSystem(spark, index).delete_own(index)
     across = owned.where("open_text is not null").groupBy("open_text").agg(
         F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("best"),
         F.sum("copies").alias("group_size"),
