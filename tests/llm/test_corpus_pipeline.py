@@ -33,6 +33,13 @@ def test_one_row_of_each_text_stays(spark, stage):
     assert found == Counter([(5, "x"), (5, "y"), (None, "z"), (None, "v"), (8, "u"), (None, None), (1, "t")])
 
 
+@pytest.mark.parametrize("stage", [drop_copies, drop_near_copies])
+def test_smallest_of_unique_ids_stays(spark, stage):
+    rows = [(9, "x"), (5, "x"), (7, "x"), (-2, "y"), (4, "z"), (3, LONG), (2, LONG)]
+    found = left(stage(spark, documents(spark, rows), ""))
+    assert found == Counter([(5, "x"), (-2, "y"), (4, "z"), (2, LONG)])
+
+
 def test_near_copies_under_one_id_are_judged_by_text(spark):
     rows = [(3, LONG), (5, LONG + " more"), (5, "something else"), (None, LONG + " again")]
     found = left(drop_near_copies(spark, documents(spark, rows), ""))

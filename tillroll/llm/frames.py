@@ -59,15 +59,25 @@ def numbered(frame: DataFrame, column: str) -> DataFrame:
     return stored(frame.withColumn(column, F.monotonically_increasing_id()))
 
 
+def has_own_ids(documents: DataFrame) -> bool:
+    """Whether every row has an integer ``doc_id`` that no other row has."""
+    if dict(documents.dtypes)["doc_id"] not in ("int", "bigint"):
+        return False
+    return documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+
+
 def one_of_each(documents: DataFrame, judge: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
     """One document of each group that ``judge`` names in its column ``group``.
 
-    Every row is judged under a number of its own, so repeated and missing ids do
-    no harm.  The row with the smallest id stays, and one without id only where no
-    other of its group has one.
+    Where ids are repeated or missing, the rows are stored with a number of their own and
+    judged under that; else they go by their ids and no text is copied.  The row with
+    the smallest id stays, and one without id only where no other of its group has one.
     """
     name = free_name(documents, "_row")
-    rows = numbered(documents, name)
+    if has_own_ids(documents):
+        rows = documents.withColumn(name, F.col("doc_id").cast("long"))
+    else:
+        rows = numbered(documents, name)
     judged = judge(rows.select(F.col(name).alias("doc_id"), "text"))
     others = checkpointed(
         judged.where("not kept").select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
