@@ -75,17 +75,15 @@ def visit_days(purchases: DataFrame) -> DataFrame:
     )
 
 
-def visit_days_approx(purchases: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`visit_days` for very large tables.
+def visit_days_approx(purchases: DataFrame, sketch_bits: int = 13) -> DataFrame:
+    """HyperLogLog estimate of :func:`visit_days` for very large tables.
 
-    -> ``customer_id, visit_days_approx``; one pass with map-side sketches and
-    no per-customer set of dates.
+    -> ``customer_id, visit_days_approx``; one pass with map-side sketches.  A sketch
+    lists its days while they are few, so most customers take far less than the
+    ``2 ** sketch_bits`` bytes of a full one.  The standard error is about 1.2 %.
     """
-    return purchases.groupBy("customer_id").agg(
-        F.approx_count_distinct("order_date", relative_error)
-        .cast("bigint")
-        .alias("visit_days_approx")
-    )
+    days = F.hll_sketch_agg(F.unix_date("order_date"), sketch_bits)
+    return purchases.groupBy("customer_id").agg(F.hll_sketch_estimate(days).alias("visit_days_approx"))
 
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
