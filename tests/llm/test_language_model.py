@@ -74,3 +74,21 @@ def test_without_learned_documents_nothing_is_known(spark):
     table = spark.createDataFrame([(1, "some words", False, "", 0)], SCHEMA)
     assert [tuple(r) for r in score_texts(table, F.col("learn")).collect()] == [(1, False, 3, 0, 0, 0.0, 0.0)]
     assert score_texts(table.limit(0), F.col("learn")).count() == 0
+
+
+def test_workers_get_chunks_one_by_one(spark, monkeypatch):
+    count_features = language_model._count_features
+
+    def one_by_one(batches):
+        def checked():
+            for batch in batches:
+                assert batch.num_rows == 1, f"{batch.num_rows} chunks at once"
+                yield batch
+
+        return count_features(checked())
+
+    monkeypatch.setattr(language_model, "_count_features", one_by_one)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    # Each text fills a chunk of its own.
+    texts = spark.range(3).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 2**19).alias("text"))
+    assert [r.n_tokens for r in score_texts(texts, F.lit(False)).collect()] == [2**19 + 1] * 3

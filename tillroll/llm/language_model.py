@@ -48,6 +48,8 @@ TUNING_SHARE = 8
 UNSEEN = 0.1
 
 CHUNK_TOKENS = 2**19
+# Texts and chunks go to Python workers in batches of about this size, so that a worker holds few at once.
+_SENT_BYTES = "2m"
 _RANGE_WORDS = 2**21
 _BATCH = 2**13
 _PART = 2**16
@@ -320,7 +322,11 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     Null texts are empty; a null ``learn`` is false.  Repeated rows and rows without id
     are documents of their own; other columns are ignored, and an empty table gives an
     empty result.
+
+    The session keeps the limit of ``_SENT_BYTES`` for batches, since the result is
+    worked out when it is read.
     """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _SENT_BYTES)
     chunks = stored(
         documents.select(
             F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnotnull("doc_id").alias("has_id"),
