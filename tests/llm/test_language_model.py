@@ -10,6 +10,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,9 @@ def test_workers_get_chunks_one_by_one(spark, monkeypatch):
     # Each text fills a chunk of its own.
     texts = spark.range(3).coalesce(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 2**19).alias("text"))
     assert [r.n_tokens for r in score_texts(texts, F.lit(False)).collect()] == [2**19 + 1] * 3
+
+
+def test_widened_weights_keep_their_values():
+    halves = np.arange(2**16, dtype=np.uint16).view(np.float16)
+    halves = halves[np.isfinite(halves)]
+    assert language_model._widened(halves).tobytes() == halves.astype(np.float32).tobytes()

@@ -218,6 +218,19 @@ def _first_step(chances: np.ndarray):
     return add_up
 
 
+def _widened(halves: np.ndarray) -> np.ndarray:
+    """Finite float16 numbers as float32: the same values as ``astype`` gives, in half the time.
+
+    Sign, exponent and fraction move to their places; the factor makes up for the other exponent bias.
+    """
+    bits = halves.view(np.int16).astype(np.int32)
+    bits <<= 13
+    bits &= ~0x70001FFF
+    numbers = bits.view(np.float32)
+    numbers *= np.float32(2.0**112)
+    return numbers
+
+
 class Model(NamedTuple):
     """Log chances of the outcomes, the weights of both softmaxes as sent to all workers, and each feature's factor."""
 
@@ -231,7 +244,7 @@ class Model(NamedTuple):
         """For both softmaxes: the outcomes, the log probabilities of all outcomes, and the weights used."""
         classes = cells >> _CLASS_BITS
         for table, (outcome, bias) in enumerate(((classes, self.bias[:1]), (cells % CLASSES, self.bias[1 + classes]))):
-            used = self.weights.value[table][rows[table]].astype(np.float32)
+            used = _widened(self.weights.value[table].take(rows[table], axis=0))
             scores = bias + np.tensordot(self.factors[table], used, axes=1)
             scores -= scores.max(axis=1, keepdims=True)
             yield table, outcome, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), used
